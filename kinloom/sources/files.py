@@ -107,3 +107,10 @@ def create_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
 def year_from_path(column: str = "year") -> F.Column:
     """Recover a ``column=value`` partition value from the file path of each row."""
     return F.regexp_extract(F.col("_metadata.file_path"), rf"/{column}=([^/]+)/", 1)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the path's file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
