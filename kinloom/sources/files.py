@@ -85,13 +85,27 @@ def write_files(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
-                   schema: T.StructType | None = None, partitioned: bool = False) -> DataFrame:
-    """Expose existing files as a catalog table without copying; discover partitions if any."""
+                   schema: T.StructType | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Expose existing files as a catalog table without copying; discover its partitions.
+
+    With a schema the table is declared column by column (partition columns last, as Spark
+    stores them); without one the schema is read from the files.
+    """
     for part in name.split("."):
         safe_identifier(part)
+    for c in partition_by:
+        safe_identifier(c)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
-    if partitioned:
+    location = path.replace("'", "")
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    if schema is not None:
+        ordered = [f for f in schema.fields if f.name not in partition_by] + \
+                  [f for f in schema.fields if f.name in partition_by]
+        cols = ", ".join(f"{safe_identifier(f.name)} {f.dataType.simpleString()}" for f in ordered)
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt}{parts} LOCATION '{location}'")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING {fmt}{parts} LOCATION '{location}'")
+    if partition_by:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
