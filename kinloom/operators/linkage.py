@@ -30,27 +30,41 @@ _KEY = "_key"
 _KEYS = "_keys"
 
 
+_KEY_TYPE = f"array<struct<{_KIND}:string,{_KEY}:string>>"
+
+
+def _q(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _entry(kind_sql: str, key_sql: str) -> str:
+    return f"named_struct('{_KIND}', {kind_sql}, '{_KEY}', {key_sql})"
+
+
 @dataclass(frozen=True)
 class ExactRule:
     """Holds when the right value is non-empty and equals one of the left values.
 
-    ``left`` items are column names, Column expressions, or zero-argument callables returning
-    a Column (so rules can be declared before a session exists), e.g. a concatenated full name.
+    ``left`` items are column names or SQL expressions over the left table's columns
+    (e.g. a concatenated full name).
     """
 
     name: str
-    left: Sequence
+    left: Sequence[str]
     right: str
 
-    def left_keys(self) -> list[Column]:
-        vals = [as_column(c) for c in self.left]
-        arr = F.array_distinct(F.filter(F.array(*vals), lambda v: non_empty(v)))
-        return [F.transform(arr, lambda v: F.struct(F.lit(self.name).alias(_KIND), v.alias(_KEY)))]
+    def left_keys(self) -> list[str]:
+        vals = ", ".join(_ident(c) if c.isidentifier() else f"({c})" for c in self.left)
+        return [f"transform(array_distinct(filter(array({vals}), v -> coalesce(v != '', false))), "
+                f"v -> {_entry(_q(self.name), 'v')})"]
 
-    def right_keys(self) -> list[Column]:
-        v = F.col(self.right)
-        return [F.when(non_empty(v), F.array(F.struct(F.lit(self.name).alias(_KIND), v.alias(_KEY))))
-                .otherwise(F.array().cast(f"array<struct<{_KIND}:string,{_KEY}:string>>"))]
+    def right_keys(self) -> list[str]:
+        v = _ident(self.right)
+        return [f"filter(array({_entry(_q(self.name), v)}), e -> coalesce(e.{_KEY} != '', false))"]
 
     def kinds(self) -> list[str]:
         return [self.name]
@@ -81,32 +95,27 @@ class SuffixRule:
     def _shortest(self) -> int:
         return self.min_len - 1 if self.trunk else self.min_len
 
-    def _long(self, v: Column) -> Column:
-        return F.coalesce(F.length(v) >= F.lit(self.min_len), F.lit(False))
-
-    def left_keys(self) -> list[Column]:
-        c = F.col(self.left)
-        ok = self._long(c)
-        z = F.coalesce(c.startswith(self.trunk), F.lit(False)) if self.trunk else F.lit(False)
-        arm_a_key = F.when(z, F.substring(c, 2, 1 << 30)).otherwise(c)
-        arm_a = F.when(ok, F.array(F.struct(F.lit(f"{self.name}:a").alias(_KIND), arm_a_key.alias(_KEY))))
-        kind_b = F.when(z, F.lit(f"{self.name}:b1")).otherwise(F.lit(f"{self.name}:b0"))
-        arm_b = F.when(ok, F.transform(suffixes(c, self._shortest()),
-                                       lambda s: F.struct(kind_b.alias(_KIND), s.alias(_KEY))))
-        empty = F.array().cast(f"array<struct<{_KIND}:string,{_KEY}:string>>")
-        return [F.coalesce(arm_a, empty), F.coalesce(arm_b, empty)]
-
-    def right_keys(self) -> list[Column]:
-        v = F.col(self.right)
-        ok = self._long(v)
-        arm_a = F.when(ok, F.transform(suffixes(v, self._shortest()),
-                                       lambda s: F.struct(F.lit(f"{self.name}:a").alias(_KIND), s.alias(_KEY))))
-        b = [F.struct(F.lit(f"{self.name}:b0").alias(_KIND), v.alias(_KEY))]
+    def _suffixes(self, v: str, kind_sql: str) -> str:
+        n = self._shortest()
+        seq = f"sequence(1, greatest(length({v}) - {n - 1}, 1))"
+        return (f"filter(transform({seq}, i -> {_entry(kind_sql, f'substring({v}, i)')}), "
+                f"e -> coalesce(length({v}) >= {self.min_len}, false))")
+
+    def left_keys(self) -> list[str]:
+        c = _ident(self.left)
+        z = f"coalesce(startswith({c}, {_q(self.trunk)}), false)" if self.trunk else "false"
+        arm_a = (f"filter(array({_entry(_q(self.name + ':a'), f'CASE WHEN {z} THEN substring({c}, 2) ELSE {c} END')}), "
+                 f"e -> coalesce(length({c}) >= {self.min_len}, false))")
+        kind_b = f"CASE WHEN {z} THEN {_q(self.name + ':b1')} ELSE {_q(self.name + ':b0')} END"
+        return [arm_a, self._suffixes(c, kind_b)]
+
+    def right_keys(self) -> list[str]:
+        v = _ident(self.right)
+        b = [_entry(_q(self.name + ":b0"), v)]
         if self.trunk:
-            b.append(F.struct(F.lit(f"{self.name}:b1").alias(_KIND), F.substring(v, 2, 1 << 30).alias(_KEY)))
-        arm_b = F.when(ok, F.array(*b))
-        empty = F.array().cast(f"array<struct<{_KIND}:string,{_KEY}:string>>")
-        return [F.coalesce(arm_a, empty), F.coalesce(arm_b, empty)]
+            b.append(_entry(_q(self.name + ":b1"), f"substring({v}, 2)"))
+        arm_b = f"filter(array({', '.join(b)}), e -> coalesce(length({v}) >= {self.min_len}, false))"
+        return [self._suffixes(v, _q(self.name + ":a")), arm_b]
 
     def kinds(self) -> list[str]:
         return [f"{self.name}:a", f"{self.name}:b0", f"{self.name}:b1"]
@@ -136,13 +145,15 @@ def suffix_match(c: Column, l: Column, min_len: int = 5, trunk: str | None = "04
 
 def explode_keys(df: DataFrame, by: Sequence[str], id_col: str, rules, side: str,
                  payload: Sequence[str] = ()) -> DataFrame:
-    """One row per (tenant..., id, kind, key) over all rules of one side."""
+    """One row per (tenant..., id, kind, key) over all rules of one side.
+
+    The keys are one SQL expression (array of structs) per side, exploded once.
+    """
     arrays = []
     for rule in rules:
         arrays.extend(rule.left_keys() if side == "left" else rule.right_keys())
-    keys = F.flatten(F.array(*arrays)) if len(arrays) > 1 else arrays[0]
-    return (df.select(*by, id_col, *payload, keys.alias(_KEYS))
-              .select(*by, id_col, *payload, F.explode(_KEYS).alias("_k"))
+    keys = f"concat({', '.join(arrays)})" if len(arrays) > 1 else arrays[0]
+    return (df.select(*by, id_col, *payload, F.explode(F.expr(keys)).alias("_k"))
               .select(*by, id_col, *payload, F.col(f"_k.{_KIND}").alias(_KIND), F.col(f"_k.{_KEY}").alias(_KEY))
               .where(F.col(_KEY).isNotNull()))
 
@@ -174,9 +185,9 @@ def evaluate_rules(pairs: DataFrame, rules, left_cols: dict | None = None) -> Da
     left_cols = left_cols or {}
 
     def lc(c):
-        if isinstance(c, str):
+        if c.isidentifier():
             return F.col(left_cols.get(c, c))
-        return as_column(c)
+        return F.expr(c)
 
     out = pairs
     for rule in rules:

@@ -82,51 +82,81 @@ def check_run_time(history: DataFrame, run_ts) -> None:
         raise ValueError(f"run time {t} is earlier than the latest stored boundary {latest}")
 
 
+def _ts_sql(value) -> str:
+    """A TIMESTAMP_NTZ literal in SQL text."""
+    from kinloom.session import to_datetime
+
+    return f"TIMESTAMP_NTZ '{to_datetime(value).strftime('%Y-%m-%d %H:%M:%S.%f')}'"
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _classified(history: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[str], run_ts,
+                in_run: Column | None) -> tuple[DataFrame, DataFrame]:
+    """Rows outside the merge, and one full outer join of the run's open rows with the snapshot.
+
+    The join carries, per row: the open row's columns (``o_*``, NULL when the key is new), the
+    snapshot row (``s_*``, NULL when the key left), ``_same`` (all tracked columns NULL-safe
+    equal), ``_any_same`` (some open row of the key stayed) and ``_first`` (one row per snapshot
+    row). The snapshot guard window and the ``_any_same`` window are both partitioned by the key,
+    so the snapshot and the open rows are each shuffled once, by key, and the snapshot is
+    computed once. Wide projections are SQL expression text, so building the plan costs a few
+    calls into the JVM rather than several per column.
+    """
+    cols = history.columns
+    in_run = in_run if in_run is not None else F.lit(True)
+    is_open = F.col(VALID_TO).isNull()
+    kept = history.where(~(is_open & in_run))
+    o = history.where(is_open & in_run).selectExpr(
+        f"{_q(key)} AS _key", *[f"{_q(c)} AS {_q('o_' + c)}" for c in cols], "true AS _o")
+    s = _checked_snapshot(snapshot, key).selectExpr(
+        f"{_q(key)} AS _key", *[f"{_q(c)} AS {_q('s_' + c)}" for c in snapshot.columns], "true AS _s")
+    j = o.join(s, "_key", "full_outer")
+    same = " AND ".join(["coalesce(_o, false)", "coalesce(_s, false)"] +
+                        [f"({_q('o_' + c)} <=> {_q('s_' + c)})" for c in tracked])
+    j = j.selectExpr("*", f"{same} AS _same").selectExpr(
+        "*", "max(CAST(_same AS INT)) OVER (PARTITION BY _key) = 1 AS _any_same",
+        "row_number() OVER (PARTITION BY _key ORDER BY _o ASC NULLS FIRST) = 1 AS _first")
+    return kept, j
+
+
 def merge_parts(history: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[str], run_ts,
                 in_run: Column | None = None, invalidate_hard_deletes: bool = True) -> dict[str, DataFrame]:
     """The pieces of one SCD2 merge, all lazy.
 
     * ``kept``: closed rows and rows outside the run (``in_run`` FALSE), unchanged
-    * ``still_open``: open rows of the run whose key is in the snapshot with equal tracked values
-    * ``closed_changed``: open rows whose key is in the snapshot with other values, closed at run_ts
-    * ``closed_deleted``: open rows whose key left the snapshot, closed at run_ts (kept open when
-      ``invalidate_hard_deletes`` is False)
+    * ``revised``: every open row of the run, closed at run_ts unless the snapshot holds its key
+      with equal tracked values (a key that left stays open when ``invalidate_hard_deletes`` is False)
+    * ``closed_deleted``: open rows whose key left the snapshot, closed at run_ts
     * ``opened``: snapshot rows for which no open row stayed open, valid from run_ts
+    * ``merged_open``: ``revised`` and ``opened`` from a single projection of the join
 
     Repeated open rows are each treated alike. Tracked columns compare NULL-equal-to-NULL.
     """
-    t = ts_literal(run_ts)
+    t = _ts_sql(run_ts)
     cols = history.columns
-    in_run = in_run if in_run is not None else F.lit(True)
-    is_open = F.col(VALID_TO).isNull()
-    kept = history.where(~(is_open & in_run))
-    open_rows = history.where(is_open & in_run)
-    snap = _checked_snapshot(snapshot, key)
-    s_side = snap.select(key, *[F.col(c).alias(f"_s_{c}") for c in tracked], F.lit(True).alias("_in_snap"))
-    o_side = open_rows
-    joined = o_side.alias("o").join(s_side.alias("s0"), F.col(f"o.{key}") == F.col(f"s0.{key}"), "left")
-    same = F.lit(True)
-    for c in tracked:
-        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"_s_{c}"))
-    status = joined.select(
-        *[F.col(f"o.{c}").alias(c) for c in cols],
-        F.coalesce(F.col("_in_snap"), F.lit(False)).alias("_in_snap"),
-        F.coalesce(F.col("_in_snap") & same, F.lit(False)).alias("_same"))
-    still_open = status.where("_same").select(*cols)
-    closed_changed = status.where(F.col("_in_snap") & ~F.col("_same")).select(
-        *[t.alias(c) if c == VALID_TO else F.col(c) for c in cols])
-    deleted = status.where(~F.col("_in_snap"))
-    if invalidate_hard_deletes:
-        closed_deleted = deleted.select(*[t.alias(c) if c == VALID_TO else F.col(c) for c in cols])
-    else:
-        closed_deleted = deleted.select(*cols)
-    stayed = status.where("_same").select(key).distinct()
-    opened = (snap.join(stayed, key, "left_anti")
-                  .select(*[F.col(c) for c in snapshot.columns], t.alias(VALID_FROM),
-                          F.lit(None).cast("timestamp_ntz").alias(VALID_TO))
-                  .select(*cols))
-    return {"kept": kept, "status": status, "still_open": still_open, "closed_changed": closed_changed,
-            "closed_deleted": closed_deleted, "opened": opened}
+    kept, j = _classified(history, snapshot, key, tracked, run_ts, in_run)
+    stays = "_same" if invalidate_hard_deletes else "(_same OR _s IS NULL)"
+    o_exprs = [(f"CASE WHEN {stays} THEN {_q('o_' + c)} ELSE {t} END" if c == VALID_TO else _q("o_" + c), c)
+               for c in cols]
+    s_exprs = [(t if c == VALID_FROM else ("CAST(NULL AS TIMESTAMP_NTZ)" if c == VALID_TO else _q("s_" + c)), c)
+               for c in cols]
+    new_version = "coalesce(_s, false) AND _first AND NOT _any_same"
+    revised = j.where("_o").selectExpr(*[f"{e} AS {_q(c)}" for e, c in o_exprs])
+    closed_deleted = j.where("_o AND _s IS NULL").selectExpr(
+        *[f"{t if c == VALID_TO else _q('o_' + c)} AS {_q(c)}" for c in cols])
+    opened = j.where(new_version).selectExpr(*[f"{e} AS {_q(c)}" for e, c in s_exprs])
+
+    def struct(exprs):
+        return "named_struct(" + ", ".join(f"'{c}', {e}" for e, c in exprs) + ")"
+
+    rows = (f"filter(array(CASE WHEN coalesce(_o, false) THEN {struct(o_exprs)} END, "
+            f"CASE WHEN {new_version} THEN {struct(s_exprs)} END), e -> e IS NOT NULL)")
+    merged_open = j.selectExpr(f"explode({rows}) AS _r").selectExpr("_r.*")
+    return {"kept": kept, "revised": revised, "closed_deleted": closed_deleted, "opened": opened,
+            "merged_open": merged_open}
 
 
 def merge(history: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[str], run_ts,
@@ -140,17 +170,13 @@ def merge(history: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[s
     output on a NULL or repeated snapshot key, and ``run_ts`` may not precede a stored boundary.
     Merging the same snapshot again changes nothing.
 
-    The open rows are joined to the snapshot once on the key; their new ``valid_to`` is a
-    single projection of that join, so the history is scanned and shuffled once.
+    The run's open rows and the snapshot meet in one full outer join on the key, and a single
+    projection of it yields both the revised open rows and the new versions.
     """
     if check_time:
         check_run_time(history, run_ts)
     p = merge_parts(history, snapshot, key, tracked, run_ts, in_run, invalidate_hard_deletes)
-    t = ts_literal(run_ts)
-    stays = F.col("_same") if invalidate_hard_deletes else (F.col("_same") | ~F.col("_in_snap"))
-    revised = p["status"].select(*[F.when(stays, F.col(c)).otherwise(t).alias(c) if c == VALID_TO else F.col(c)
-                                   for c in history.columns])
-    return p["kept"].unionByName(revised).unionByName(p["opened"])
+    return p["kept"].unionByName(p["merged_open"])
 
 
 def restate(history: DataFrame, since, in_run: Column | None = None) -> DataFrame:

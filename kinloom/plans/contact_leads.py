@@ -28,7 +28,7 @@ ELIGIBLE_INTEGRATIONS = ["csv"]
 RULES = [
     ExactRule("contact_email_match", left=["email"], right="lead_email"),
     ExactRule("contact_name_match",
-              left=["contact_name", lambda: full_name("contact_first_name", "contact_last_name")],
+              left=["contact_name", "concat(contact_first_name, ' ', contact_last_name)"],
               right="lead_name"),
     SuffixRule("contact_phone_match", left="phone", right="lead_phone", min_len=5, trunk="04"),
     SuffixRule("contact_mobile_match", left="mobile", right="lead_phone", min_len=5, trunk="04"),
@@ -97,16 +97,22 @@ def clean_contacts(contacts: DataFrame, first_invoices: DataFrame,
     return c.join(fid, ["business_id", "contact_id"], "left")
 
 
-def clean_leads(leads: DataFrame, tenants: Sequence[str] | None = None) -> DataFrame:
-    """Live leads (no ``deleted_at``) of the tenants with cleaned email, name and phone."""
-    return (leads.where(tenant_filter("business_id", tenants) & F.col("deleted_at").isNull())
+def clean_leads(leads: DataFrame, tenants: Sequence[str] | None = None, keep_deleted: bool = False) -> DataFrame:
+    """Live leads (no ``deleted_at``) of the tenants with cleaned email, name and phone.
+
+    ``keep_deleted`` keeps every lead and adds ``lead_deleted_at`` (for point-in-time runs).
+    """
+    live = F.lit(True) if keep_deleted else F.col("deleted_at").isNull()
+    extra = [F.col("deleted_at").alias("lead_deleted_at")] if keep_deleted else []
+    return (leads.where(tenant_filter("business_id", tenants) & live)
                  .select("business_id",
                          F.col("id").alias("lead_id"),
                          clean_text("email").alias("email"),
                          clean_text("name").alias("lead_name"),
                          clean_digits("phone").alias("phone"),
                          F.col("type").alias("lead_type"),
-                         F.col("created_at").alias("lead_created_at")))
+                         F.col("created_at").alias("lead_created_at"),
+                         *extra))
 
 
 # ----------------------------------------------------------------------------- linking
@@ -190,12 +196,15 @@ def _snapshot_text(c: str) -> Column:
 
 
 def contact_lead_snapshot(contacts: DataFrame, leads: DataFrame, history: DataFrame,
-                          scope: str = "lead", salts: int = 16) -> DataFrame:
+                          scope: str = "lead", salts: int = 16, linked: DataFrame | None = None) -> DataFrame:
     """The keyed 20-column snapshot: pair rows (current or carried) and placeholder rows.
 
-    ``contacts`` and ``leads`` are the cleaned tables of the run's tenants.
+    ``contacts`` and ``leads`` are the cleaned tables of the run's tenants. ``linked`` may pass
+    precomputed current pairs (link_pairs flags plus contact_lead_first_match).
     """
-    linked = linked_with_first(contacts, leads).drop("lead_created_at")
+    if linked is None:
+        linked = linked_with_first(contacts, leads)
+    linked = linked.select("business_id", "contact_id", "lead_id", "contact_lead_first_match", *RULE_FLAGS)
     carried = carried_pairs(contacts, leads, history, scope, salts)
     key = ["business_id", "contact_id", "lead_id"]
     pairs = linked.join(carried, key, "full_outer").select(

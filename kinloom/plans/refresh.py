@@ -115,6 +115,53 @@ def run_times(start, end, step: _dt.timedelta = _dt.timedelta(days=1)) -> list[_
     return out
 
 
+class DatedSources:
+    """Sources prepared once for many point-in-time runs.
+
+    Text values are current throughout, so cleaning and linking do not depend on the run time:
+    contacts, every lead (deleted ones included) and all their pairs are cleaned and linked
+    once and written to ``folder``. A run at ``t`` then only filters by existence (contact
+    created by ``t``; lead created by ``t`` or undated, and not deleted by ``t``), recomputes
+    first invoice dates from invoices updated by ``t`` and re-ranks the first matches.
+    """
+
+    def __init__(self, sources: Sources, folder: str, last_run, tenants=None):
+        spark = sources.contacts.sparkSession
+        contacts = cl.clean_contacts(sources.contacts, spark.createDataFrame(
+            [], "business_id string, contact_id string, first_invoice_date date"), tenants).drop("first_invoice_date")
+        leads = cl.clean_leads(sources.leads, tenants, keep_deleted=True)
+        pairs = (cl.link_pairs(contacts, leads, right_payload=["lead_created_at", "lead_deleted_at"])
+                   .join(contacts.select("business_id", "contact_id", "contact_created_at"),
+                         ["business_id", "contact_id"]))
+        invoices = cl.eligible_invoices(sources.invoices, sources.businesses, last_run, tenants).select(
+            "business_id", "contact_id", "date", "updated_at")
+        self.spark = spark
+        self.tables = {}
+        for name, df in (("contacts", contacts), ("leads", leads), ("pairs", pairs), ("invoices", invoices)):
+            path = f"{folder}/{name}"
+            df.write.mode("errorifexists").parquet(path)
+            self.tables[name] = spark.read.parquet(path)
+
+    def at(self, t):
+        """(cleaned contacts with first invoice dates, live leads, current pairs with first flag) at t."""
+        ts = ts_literal(t)
+        lead_live = ((F.col("lead_created_at").isNull() | (F.col("lead_created_at") <= ts))
+                     & (F.col("lead_deleted_at").isNull() | (F.col("lead_deleted_at") > ts)))
+        fid = (self.tables["invoices"].where(F.col("updated_at") <= ts)
+               .groupBy("business_id", "contact_id").agg(F.min("date").alias("first_invoice_date")))
+        contacts = (self.tables["contacts"].where(F.col("contact_created_at") <= ts)
+                    .join(fid, ["business_id", "contact_id"], "left"))
+        leads = self.tables["leads"].where(lead_live).drop("lead_deleted_at")
+        pairs = self.tables["pairs"].where((F.col("contact_created_at") <= ts) & lead_live)
+        linked = cl.first_match(pairs.drop("lead_deleted_at", "contact_created_at"))
+        return contacts, leads, linked
+
+
+def _dated_snapshot(dated: DatedSources, history: DataFrame, t, scope: str) -> DataFrame:
+    contacts, leads, linked = dated.at(t)
+    return cl.contact_lead_snapshot(contacts, leads, history, scope, linked=linked)
+
+
 def backfill(sources: Sources, store: HistoryStore, start, end, tenants=None, scope: str = "lead",
              history: DataFrame | None = None, stop_after=None,
              on_commit: Callable[[_dt.datetime, str], None] | None = None) -> str | None:
@@ -123,8 +170,8 @@ def backfill(sources: Sources, store: HistoryStore, start, end, tenants=None, sc
     Every run reads the sources as they stood at its run time and the history committed by the
     previous run, and commits its result as a new version folder before the next run starts, so
     lineage never grows across runs and a restart resumes from the latest committed run. Runs
-    at or before the latest committed run time are skipped; a committed run repeated with
-    unchanged inputs would change nothing. ``stop_after`` halts after that run time (to test a
+    at or before the latest committed run time are skipped (a committed run repeated with
+    unchanged inputs would change nothing). ``stop_after`` halts after that run time (to test a
     resume). Returns the last committed version.
     """
     tenants = validate_tenants(tenants)
@@ -136,18 +183,20 @@ def backfill(sources: Sources, store: HistoryStore, start, end, tenants=None, sc
         current_ts, version = None, None
         hist = history if history is not None else cl.empty_history(sources.contacts.sparkSession)
     stop = to_datetime(stop_after) if stop_after is not None else None
-    for t in run_times(start, end):
-        if current_ts is not None and t <= current_ts:
-            continue
-        snap = snapshot_for(sources, hist, t, tenants, scope, as_of=True)
-        merged = merge_snapshot(hist, snap, t, tenants)
+    todo = [t for t in run_times(start, end) if current_ts is None or t > current_ts]
+    if stop is not None:
+        todo = [t for t in todo if t <= stop] or todo[:0]
+    if not todo:
+        return version
+    dated = DatedSources(sources, store.scratch(), todo[-1], tenants)
+    for t in todo:
+        snap = _dated_snapshot(dated, hist, t, scope)
+        merged = merge_snapshot(hist, snap, t, tenants, check_time=False)
         version = store.write(merged, t)
         store.publish(version)
         if on_commit:
             on_commit(t, version)
         hist, current_ts = store.read_version(version), t
-        if stop is not None and t >= stop:
-            break
     return version
 
 
@@ -165,8 +214,9 @@ def restate_and_rebuild(sources: Sources, history: DataFrame, store: HistoryStor
     times = run_times(first, end) if first is not None else []
     version = None
     hist = base
+    dated = DatedSources(sources, store.scratch(), times[-1], tenants) if times else None
     for t in times:
-        snap = snapshot_for(sources, hist, t, tenants, scope, as_of=True)
+        snap = _dated_snapshot(dated, hist, t, scope)
         merged = merge_snapshot(hist, snap, t, tenants, check_time=False)
         version = store.write(merged, t)
         hist = store.read_version(version)
