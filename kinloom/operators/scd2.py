@@ -47,7 +47,7 @@ def overlapping_keys(history: DataFrame, key: str, extra: Sequence[str] = ()) ->
     Sorting each key's versions by ``valid_from`` (then ``valid_to``, NULL last), two intervals
     of a key intersect exactly when some version starts before the latest end seen so far among
     the versions ordered before it. The running maximum is a window over the key, so no pair
-    of versions is ever formed.
+    of versions is ever formed. ``extra`` columns report their smallest value per key.
     """
     end = F.coalesce(F.col(VALID_TO), F.lit("9999-12-31 23:59:59").cast("timestamp_ntz"))
     w = Window.partitionBy(key).orderBy(F.col(VALID_FROM), F.col("_end")).rowsBetween(Window.unboundedPreceding, -1)
@@ -55,7 +55,7 @@ def overlapping_keys(history: DataFrame, key: str, extra: Sequence[str] = ()) ->
     # an empty interval [t, t) intersects nothing
     hit = (F.col(VALID_FROM) < F.col("_prev_end")) & (F.col(VALID_FROM) < F.col("_end"))
     flagged = marked.withColumn("_hit", F.coalesce(hit, F.lit(False)))
-    out = flagged.groupBy(key).agg(*[F.first(c).alias(c) for c in extra], F.count("*").alias("versions"),
+    out = flagged.groupBy(key).agg(*[F.min(c).alias(c) for c in extra], F.count("*").alias("versions"),
                                    F.bool_or("_hit").alias("_any"))
     return out.where("_any").drop("_any")
 
