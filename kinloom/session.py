@@ -8,10 +8,13 @@ import uuid
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Settings the jobs are written for. AQE re-plans joins from measured shuffle sizes: it turns a
-# sort-merge join into a broadcast only when the materialised side is under the threshold, and
-# splits skewed partitions (a hot tenant or a shared dummy number) across several tasks.
+# Settings the jobs are written for. Static broadcast planning is off, because it trusts size
+# estimates that a filter or an explode can make wrong by orders of magnitude. AQE re-plans
+# joins from measured shuffle sizes instead: it turns a sort-merge join into a broadcast only
+# when the materialised side is under its threshold, and splits skewed partitions (a hot tenant
+# or a shared dummy number) across several tasks.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
