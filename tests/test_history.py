@@ -1,5 +1,7 @@
 """Snapshot, type-2 merge and audits on the small hand-made world (see world.py)."""
 
+import collections
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ FLAG_NAMES = {"contact_email_match": "email", "contact_phone_match": "phone",
               "contact_mobile_match": "mobile", "contact_name_match": "name"}
 
 
+def _bag(df):
+    return collections.Counter(tuple(r) for r in df.collect())
+
+
 def _frozen(spark, df):
     """Materialise a small result so that later runs do not re-derive it."""
     return spark.createDataFrame(df.collect(), df.schema)
@@ -58,7 +64,7 @@ def test_second_run_lead_scope_pairs_every_contact_with_ever_matched_leads(spark
 def test_second_run_pair_scope_changes_nothing(spark):
     src, hist = _first_history(spark)
     merged = merge_snapshot(hist, snapshot_for(src, hist, world.RUN2, scope="pair"), world.RUN2)
-    assert sorted(merged.collect()) == sorted(hist.collect())
+    assert _bag(merged) == _bag(hist)
 
 
 def test_changed_email_opens_all_false_version_without_placeholder(spark):
@@ -105,14 +111,14 @@ def test_refreshing_one_tenant_leaves_the_other_untouched(spark):
     _, hist = _first_history(spark)
     src = world.sources(spark, leads=[(*r[:7], world.T("2024-02-01 06:00:00")) for r in world.LEADS])
     merged = merge_snapshot(hist, snapshot_for(src, hist, world.RUN2, ["y"], scope="pair"), world.RUN2, ["y"])
-    assert sorted(merged.collect()) == sorted(hist.collect())
+    assert _bag(merged) == _bag(hist)
 
 
 def test_merging_the_same_snapshot_twice_is_a_no_op(spark):
     src, hist = _first_history(spark)
     snap = snapshot_for(src, cl.empty_history(spark), world.RUN1, scope="pair")
     again = merge_snapshot(hist, snap, world.RUN1)
-    assert sorted(again.collect()) == sorted(hist.collect())
+    assert _bag(again) == _bag(hist)
 
 
 def test_merge_refuses_an_earlier_run_time(spark):
@@ -134,7 +140,7 @@ def test_restate_drops_later_versions_and_reopens_closed_ones(spark):
     src = world.sources(spark, leads=[(*r[:7], world.T("2024-02-01 06:00:00")) for r in world.LEADS])
     merged = _frozen(spark, merge_snapshot(hist, snapshot_for(src, hist, world.RUN2, scope="pair"), world.RUN2))
     back = scd2.restate(merged, world.RUN2)
-    assert sorted(back.collect()) == sorted(hist.collect())
+    assert _bag(back) == _bag(hist)
     assert scd2.restate(merged, None).count() == 0
 
 
