@@ -62,12 +62,18 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{loc}")
 
 
+def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Before a partitioned write, let AQE group rows by partition value, splitting large
+    values over several tasks, so each folder gets few files and no task writes a whole hot value."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
                 path: str | None = None, fmt: str = "parquet", compression: str = "snappy") -> None:
     """Write a catalog table; with ``path`` it is external (dropping it keeps the files)."""
     for part in name.split("."):
         safe_identifier(part)
-    w = df.write.format(fmt).mode(mode).option("compression", compression)
+    w = _rebalanced(df, partition_by).write.format(fmt).mode(mode).option("compression", compression)
     if partition_by:
         w = w.partitionBy(*partition_by)
     if path:
@@ -78,7 +84,7 @@ def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), mode
 def write_files(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
                 fmt: str = "parquet", compression: str = "snappy") -> None:
     """Write files (no catalog entry), optionally in nested partition folders."""
-    w = df.write.format(fmt).mode(mode).option("compression", compression)
+    w = _rebalanced(df, partition_by).write.format(fmt).mode(mode).option("compression", compression)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
