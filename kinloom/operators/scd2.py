@@ -116,9 +116,12 @@ def _classified(history: DataFrame, snapshot: DataFrame, key: str, tracked: Sequ
     j = o.join(s, "_key", "full_outer")
     same = " AND ".join(["coalesce(_o, false)", "coalesce(_s, false)"] +
                         [f"({_q('o_' + c)} <=> {_q('s_' + c)})" for c in tracked])
+    # both windows share one partitioning and ordering, so the joined rows are sorted once
+    by_key = "PARTITION BY _key ORDER BY _o ASC NULLS FIRST"
     j = j.selectExpr("*", f"{same} AS _same").selectExpr(
-        "*", "max(CAST(_same AS INT)) OVER (PARTITION BY _key) = 1 AS _any_same",
-        "row_number() OVER (PARTITION BY _key ORDER BY _o ASC NULLS FIRST) = 1 AS _first")
+        "*", f"max(CAST(_same AS INT)) OVER ({by_key} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+             " = 1 AS _any_same",
+        f"row_number() OVER ({by_key}) = 1 AS _first")
     return kept, j
 
 
