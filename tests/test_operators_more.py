@@ -101,3 +101,15 @@ def test_resumed_backfill_equals_uninterrupted(spark, tmp_path):
     assert b.latest_committed()[0].day == 2
     resumed = b.read_version(backfill(src, b, "2024-02-01 13:00:00", "2024-02-04 13:00:00", scope="pair"))
     assert _bag(resumed.collect()) == _bag(whole.collect())
+
+
+def test_restate_and_rebuild_reproduces_the_history(spark, tmp_path):
+    from kinloom.plans.refresh import restate_and_rebuild
+
+    src = _dated_world(spark)
+    a = HistoryStore(spark, str(tmp_path / "full"))
+    full = a.read_version(backfill(src, a, "2024-02-01 13:00:00", "2024-02-04 13:00:00", scope="pair"))
+    frozen = spark.createDataFrame(full.collect(), full.schema)
+    b = HistoryStore(spark, str(tmp_path / "restated"))
+    version = restate_and_rebuild(src, frozen, b, "2024-02-03 13:00:00", "2024-02-04 13:00:00", scope="pair")
+    assert _bag(b.read_version(version).collect()) == _bag(frozen.collect())
