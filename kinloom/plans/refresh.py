@@ -82,6 +82,12 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, run_ts, tenants=None
     return scd2.merge(history, snapshot, schemas.KEY, schemas.TRACKED, run_ts, in_run, True, check_time)
 
 
+def _materialized(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @dataclass
 class RefreshResult:
     version: str
@@ -94,7 +100,15 @@ def refresh(sources: Sources, history: DataFrame, store: HistoryStore, run_ts, t
             scope: str = "lead", raise_on_failure: bool = False) -> RefreshResult:
     """Snapshot at ``run_ts``, merge into ``history``, write a new version, audit, publish if clean."""
     tenants = validate_tenants(tenants)
-    snap = snapshot_for(sources, history, run_ts, tenants, scope)
+    # The cleaned inputs and the current matches feed several parts of the snapshot; writing
+    # them once to the store's scratch folder keeps the sources from being rescanned and
+    # relinked for each part, and cuts the lineage a lost executor would replay.
+    scratch = store.scratch()
+    contacts, leads = sources.cleaned(run_ts, tenants)
+    contacts = _materialized(contacts, f"{scratch}/contacts")
+    leads = _materialized(leads, f"{scratch}/leads")
+    linked = _materialized(cl.linked_with_first(contacts, leads), f"{scratch}/linked")
+    snap = cl.contact_lead_snapshot(contacts, leads, history, scope, linked=linked)
     merged = merge_snapshot(history, snap, run_ts, tenants)
     version = store.write(merged, run_ts)
     written = store.read_version(version)
