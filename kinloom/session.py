@@ -81,6 +81,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/kinloom-{label}-{uuid.uuid4().hex}"
 
 
+def delete_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made with ``scratch_path`` (or one inside it)."""
+    if "/kinloom-" not in path:
+        raise ValueError(f"not a scratch folder: {path}")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def written(df, label: str):
+    """Write a DataFrame to a fresh scratch folder and read it back, which cuts its lineage.
+
+    Unlike an in-memory or executor-local copy, the files survive the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The catalog's warehouse folder, where managed tables and published history live."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
