@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinloom.llm import byte_pair_tokens, near_duplicates, quality_model, repeated_passages, source_mix
+from kinloom.llm import text_outliers, token_files, tree_shards, web_archive
 from kinloom.llm.tables import read
+from kinloom.session import scratch_path
 
 
 def byte_pair_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
@@ -54,3 +56,33 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicate documents of each document, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(read(spark, folder, "documents"), percent=85)
+
+
+def outlier_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether it passes the plain and the multivariate rules."""
+    return text_outliers.reject_outliers(read(spark, folder, "documents"))
+
+
+def balanced_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
+    """Shards of near-equal bytes over language and length, with each document's place in its shard."""
+    found = tree_shards.shard_by_tree(read(spark, folder, "documents"), ["lang", "n_chars"], shards=shards)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Write all pages to indexed archives, look every page up again, and give what its record says."""
+    archive = archive or scratch_path(spark, "archive")
+    pages = read(spark, folder, "pages")
+    index = web_archive.write_index(web_archive.write_archives(pages, f"{archive}/records"), f"{archive}/index")
+    found = web_archive.look_up(pages, index, f"{archive}/index")
+    return web_archive.read_records(found, f"{archive}/records").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_file_contents(spark: SparkSession, folder: str, target: str | None = None, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write all documents' token ids to files in order of their ids, and sum up what the files hold."""
+    target = target or scratch_path(spark, "tokens")
+    definition = token_files.read_text_file(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    files = token_files.write_token_files(read(spark, folder, "documents"), target, definition, end_id)
+    return token_files.read_token_files(files, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
