@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinloom.llm import byte_pair_tokens, near_duplicates, quality_model, repeated_passages, source_mix
+from kinloom.llm import bm25_search, byte_pair_tokens, near_duplicates, quality_model, repeated_passages, source_mix
 from kinloom.llm import text_outliers, token_files, tree_shards, web_archive
 from kinloom.llm.tables import read
 from kinloom.session import scratch_path
@@ -86,3 +86,9 @@ def token_file_contents(spark: SparkSession, folder: str, target: str | None = N
     definition = token_files.read_text_file(spark, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     files = token_files.write_token_files(read(spark, folder, "documents"), target, definition, end_id)
     return token_files.read_token_files(files, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches, by BM25 over all documents, for every document whose id is divisible by 20."""
+    documents = read(spark, folder, "documents")
+    return bm25_search.search(documents, documents.where("doc_id % 20 = 0"))
