@@ -27,11 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinloom.session import written
-
 # How texts are split into words before merging, as published with this kind of vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 16 << 20
+BLOCK_CHARS = 8 << 20
 
 
 def load_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -60,33 +58,36 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def _blocks(documents: DataFrame, buckets: int, split: str) -> DataFrame:
-    """One row per block: its texts' ids, word counts and references, and its words by bucket.
+def _blocks(documents: DataFrame, split: str, buckets: int | None = None) -> DataFrame:
+    """Rows of whole blocks of texts: with ``buckets`` their distinct words, otherwise their references.
 
-    References number a block's words by falling frequency; ``homes`` has each word's bucket.
+    References number a block's words by falling frequency. Both calls must see the same blocks, so a block's name
+    has a digest of its contents.
     """
 
-    def block(name: str, ids: list, refs: list, slots: dict) -> pa.RecordBatch:
+    def words(name: str, slots: dict, order: np.ndarray) -> pa.RecordBatch:
+        every, parts = list(slots), defaultdict(list)
+        for rank, i in enumerate(order.tolist()):
+            parts[crc32(word := every[i].encode()) % buckets].append((rank, word))
+        rows = [(name, home, _pack(np.diff([r for r, _ in part], prepend=0)), _pack([len(w) for _, w in part]),
+                 zstandard.compress(b"".join([w for _, w in part]), 5)) for home, part in parts.items()]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["block", "bucket", "ranks", "sizes", "words"])
+
+    def block(start: str, ids: list, refs: list, slots: dict) -> Iterator[pa.RecordBatch]:
         counts, refs = np.array([len(r) for r in refs]), np.concatenate(refs)
         order = np.argsort(-np.bincount(refs, minlength=len(slots)), kind="stable")
-        rank = np.empty(len(order), np.uint32)
-        rank[order] = np.arange(len(order))
-        words = [w.encode() for w in slots]
-        words = [words[i] for i in order.tolist()]
-        homes = [crc32(w) % buckets for w in words]
-        parts: list = [[] for _ in range(buckets)]
-        for word, home in zip(words, homes, strict=True):
-            parts[home].append(word)
-        packed = [[_pack([len(w) for w in p]), zstandard.compress(b"".join(p), 5)] for p in parts]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([name]), pa.array([ids], pa.list_(pa.int64())), pa.array([_pack(counts)], pa.binary()),
-             pa.array([_pack(rank[refs])], pa.binary()), pa.array([_pack(homes)], pa.binary()),
-             pa.array([packed], pa.list_(pa.list_(pa.binary())))],
-            ["block", "ids", "counts", "refs", "homes", "words"])
+        name = f"{start}-{crc32(refs.tobytes(), crc32(repr(ids).encode()))}"
+        if buckets is None:
+            rank = np.empty(len(order), np.uint32)
+            rank[order] = np.arange(len(order))
+            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([ids], pa.list_(pa.int64())), pa.array([_pack(counts)], pa.binary()),
+                                              pa.array([_pack(rank[refs])], pa.binary())], ["block", "ids", "counts", "refs"])
+        elif slots:
+            yield words(name, slots, order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, number = regex.compile(split).findall, count()
-        name = lambda: f"{TaskContext.get().partitionId()}-{next(number)}"
+        start = lambda: f"{TaskContext.get().partitionId()}-{next(number)}"
         ids, refs, slots, size = [], [], defaultdict(count().__next__), 0
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
@@ -94,13 +95,13 @@ def _blocks(documents: DataFrame, buckets: int, split: str) -> DataFrame:
                 refs.append(np.fromiter(map(slots.__getitem__, find(text or "")), np.uint32))
                 size += len(text or "")
                 if size >= BLOCK_CHARS:
-                    yield block(name(), ids, refs, slots)
+                    yield from block(start(), ids, refs, slots)
                     ids, refs, slots, size = [], [], defaultdict(count().__next__), 0
         if ids:
-            yield block(name(), ids, refs, slots)
+            yield from block(start(), ids, refs, slots)
 
-    return documents.mapInArrow(
-        run, "block string, ids array<bigint>, counts binary, refs binary, homes binary, words array<array<binary>>")
+    return documents.mapInArrow(run, "block string, ids array<bigint>, counts binary, refs binary" if buckets is None else
+                                "block string, bucket long, ranks binary, sizes binary, words binary")
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text",
@@ -108,18 +109,18 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
     """(id, n_tokens, ids) for each row; ``ids`` are little-endian unsigned 32-bit numbers.
 
     No special tokens are made: their strings in a text are ordinary text. A NULL or empty text has no
-    tokens. Repeated rows and ids, and NULL ids, give a row each.
+    tokens. Repeated rows and ids, and NULL ids, give a row each. ``documents`` is read twice, once for the
+    words and once for their positions, and must give the same rows in the same partitions, as stored tables do.
     """
     buckets = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    blocks = written(_blocks(rows, buckets, split), "blocks")
     made: list[tiktoken.Encoding] = []
 
     def encode_bucket(table: pa.Table) -> pa.Table:
         if not made:
             made.append(tiktoken.Encoding("own", pat_str=split, mergeable_ranks=ranks, special_tokens={}))
         encode_word, known, lengths, tokens = made[0].encode_ordinary, {}, [], []
-        for sizes, data in table.column("words").to_pylist():
+        for sizes, data in zip(table.column("sizes").to_pylist(), table.column("words").to_pylist(), strict=True):
             ends, data, found = np.cumsum(_unpack(sizes)).tolist(), zstandard.decompress(data), []
             for start, end in zip([0, *ends], ends):
                 word = data[start:end]
@@ -128,16 +129,16 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
                 found.append(known[word])
             lengths.append(_pack([len(t) for t in found]))
             tokens.append(_pack([i for t in found for i in t]))
-        return table.select(["block", "bucket"]).append_column("lengths", pa.array(lengths, pa.binary())).append_column(
+        return table.select(["block", "ranks"]).append_column("lengths", pa.array(lengths, pa.binary())).append_column(
             "tokens", pa.array(tokens, pa.binary()))
 
     def reassemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        row, words = texts.to_pylist()[0], words.sort_by("bucket")
-        size = np.concatenate([_unpack(x) for x in words.column("lengths").to_pylist()]).astype(np.int64)
-        tokens = np.concatenate([_unpack(x) for x in words.column("tokens").to_pylist()])
-        by_bucket = np.argsort(_unpack(row["homes"]), kind="stable")
-        start, length = np.empty_like(size), np.empty_like(size)
-        start[by_bucket], length[by_bucket] = np.cumsum(size) - size, size
+        if not texts.num_rows:
+            raise ValueError("the documents changed between two reads; store them first")
+        row, unpacked = texts.to_pylist()[0], lambda name: [_unpack(x) for x in words.column(name).to_pylist()] or [np.zeros(0, np.uint32)]
+        rank, size, tokens = np.concatenate([np.cumsum(x) for x in unpacked("ranks")]), np.concatenate(unpacked("lengths")), np.concatenate(unpacked("tokens"))
+        start, length = np.empty(len(size), np.int64), np.empty(len(size), np.int64)
+        start[rank], length[rank] = np.cumsum(size, dtype=np.int64) - size, size
         refs, found, at = _unpack(row["refs"]), [], 0
         for n in _unpack(row["counts"]).tolist():
             mine = refs[at:at + n]
@@ -148,10 +149,8 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_
         return pa.table({"id": pa.array(row["ids"], pa.int64()), "n_tokens": pa.array([len(t) // 4 for t in found], pa.int64()),
                          "ids": pa.array(found, pa.binary())})
 
-    words = (blocks.select("block", F.posexplode("words").alias("bucket", "words")).groupBy("bucket")
-             .applyInArrow(encode_bucket, "block string, bucket int, lengths binary, tokens binary"))
-    encoded = blocks.drop("words").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
-        reassemble, "id long, n_tokens long, ids binary")
+    words = _blocks(rows, split, buckets).groupBy("bucket").applyInArrow(encode_bucket, "block string, ranks binary, lengths binary, tokens binary")
+    encoded = _blocks(rows, split).groupBy("block").cogroup(words.groupBy("block")).applyInArrow(reassemble, "id long, n_tokens long, ids binary")
     return encoded.withColumnRenamed("id", id_column)
 
 
