@@ -20,7 +20,7 @@ from kinloom.operators import scd2
 from kinloom.plans import contact_leads as cl
 from kinloom.plans import refresh as R
 from kinloom.session import warehouse_root
-from kinloom.sources.files import create_view, read_source
+from kinloom.sources.files import create_database, create_view, read_source
 from kinloom.sources.history_store import HistoryStore
 
 RUN_TS = cl.DEFAULT_RUN_TS
@@ -51,15 +51,15 @@ def _fresh_root(spark, label: str, store_root: str | None) -> str:
 
 def _merge_parts(spark, source_dir, run_ts, tenants):
     hist = read_history(spark, source_dir)
-    snap = R.snapshot_for(sources(spark, source_dir), hist, run_ts, tenants, "lead")
+    snap = R.snapshot_for(sources(spark, source_dir), hist, run_ts, tenants, "pair")
     scd2.check_run_time(hist, run_ts)
     return scd2.merge_parts(hist, snap, schemas.KEY, schemas.TRACKED, run_ts, cl.tenant_filter("business_id", tenants))
 
 
 def scd2_merge(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:
-    """The stored history with the snapshot at ``run_ts`` (scope 'lead') folded in."""
+    """The stored history with the snapshot at ``run_ts`` folded in."""
     hist = read_history(spark, source_dir)
-    snap = R.snapshot_for(sources(spark, source_dir), hist, run_ts, tenants, "lead")
+    snap = R.snapshot_for(sources(spark, source_dir), hist, run_ts, tenants, "pair")
     return R.merge_snapshot(hist, snap, run_ts, tenants)
 
 
@@ -179,15 +179,19 @@ def tenant_views(spark, source_dir, prefix: str = "contact_lead_history") -> Dat
 
 def _refresh(spark, source_dir, run_ts, tenants, scope, store_root, history=None) -> DataFrame:
     store = HistoryStore(spark, _fresh_root(spark, "contact_lead_history", store_root))
-    hist = history if history is not None else read_history(spark, source_dir)
-    result = R.refresh(sources(spark, source_dir), hist, store, run_ts, tenants, scope)
+    if history is None:  # the store's own history, once it has one
+        history = store.read_published() if store.published() else read_history(spark, source_dir)
+    result = R.refresh(sources(spark, source_dir), history, store, run_ts, tenants, scope)
     return result.history
 
 
-def contact_lead_refresh(spark, source_dir, run_ts=RUN_TS, tenants=None, scope: str = "lead",
-                         store_root: str | None = None) -> DataFrame:
-    """Daily refresh as the model is written (scope 'lead'); returns the written history."""
-    return _refresh(spark, source_dir, run_ts, tenants, scope, store_root)
+def published_history(spark, source_dir, start="2024-12-29 13:00:00", end="2024-12-31 13:00:00", tenants=None,
+                      store_root: str | None = None, name: str = "modelling.contact_lead_history") -> DataFrame:
+    """What a reader of the history's catalog name gets after daily audited refreshes that build on each other."""
+    create_database(spark, name.split(".")[0])
+    store = HistoryStore(spark, _fresh_root(spark, "published", store_root), view=name)
+    R.backfill(sources(spark, source_dir), store, start, end, tenants, audited=True)
+    return spark.table(name)
 
 
 def contact_lead_refresh_pair_scope(spark, source_dir, run_ts=RUN_TS, tenants=None, scope: str = "pair",
@@ -196,7 +200,7 @@ def contact_lead_refresh_pair_scope(spark, source_dir, run_ts=RUN_TS, tenants=No
     return _refresh(spark, source_dir, run_ts, tenants, scope, store_root)
 
 
-def contact_lead_first_load(spark, source_dir, run_ts=RUN_TS, tenants=None, scope: str = "lead",
+def contact_lead_first_load(spark, source_dir, run_ts=RUN_TS, tenants=None, scope: str = "pair",
                             store_root: str | None = None) -> DataFrame:
     """First run on an empty history; returns the written initial history."""
     return _refresh(spark, source_dir, run_ts, tenants, scope, store_root, history=cl.empty_history(spark))
@@ -210,7 +214,7 @@ def default_refresh_tenants(spark, source_dir) -> list[str]:
     return sorted({big["business_id"], small["business_id"]})
 
 
-def tenant_refresh(spark, source_dir, run_ts=RUN_TS, tenants: Sequence[str] | None = None, scope: str = "lead",
+def tenant_refresh(spark, source_dir, run_ts=RUN_TS, tenants: Sequence[str] | None = None, scope: str = "pair",
                    store_root: str | None = None) -> DataFrame:
     """Refresh only the listed tenants; other tenants' rows come back exactly as stored."""
     tenants = tenants if tenants is not None else default_refresh_tenants(spark, source_dir)
@@ -219,7 +223,7 @@ def tenant_refresh(spark, source_dir, run_ts=RUN_TS, tenants: Sequence[str] | No
 
 
 def contact_lead_backfill(spark, source_dir, start="2024-12-01 13:00:00", end="2024-12-31 13:00:00",
-                          tenants=None, scope: str = "lead", store_root: str | None = None) -> DataFrame:
+                          tenants=None, scope: str = "pair", store_root: str | None = None) -> DataFrame:
     """Rebuild the history from ``start`` with one dated snapshot per day; returns the final history."""
     store = HistoryStore(spark, _fresh_root(spark, "backfill", store_root))
     version = R.backfill(sources(spark, source_dir), store, start, end, tenants, scope)
@@ -227,7 +231,7 @@ def contact_lead_backfill(spark, source_dir, start="2024-12-01 13:00:00", end="2
 
 
 def backfill_resume(spark, source_dir, start="2024-12-01 13:00:00", end="2024-12-31 13:00:00",
-                    stop="2024-12-15 13:00:00", tenants=None, scope: str = "lead",
+                    stop="2024-12-15 13:00:00", tenants=None, scope: str = "pair",
                     store_root: str | None = None) -> DataFrame:
     """A backfill that halts after ``stop`` and is restarted from its committed history."""
     root = _fresh_root(spark, "backfill", store_root)
@@ -238,7 +242,7 @@ def backfill_resume(spark, source_dir, start="2024-12-01 13:00:00", end="2024-12
 
 
 def history_restate(spark, source_dir, since="2024-12-15 13:00:00", end="2024-12-31 13:00:00",
-                    tenants=None, scope: str = "lead", store_root: str | None = None) -> DataFrame:
+                    tenants=None, scope: str = "pair", store_root: str | None = None) -> DataFrame:
     """Discard the stored history from ``since`` and rebuild it from dated snapshots."""
     store = HistoryStore(spark, _fresh_root(spark, "restate", store_root))
     version = R.restate_and_rebuild(sources(spark, source_dir), read_history(spark, source_dir), store,

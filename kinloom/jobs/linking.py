@@ -108,6 +108,15 @@ def lead_contact_rank(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFra
     return ranked.select("business_id", "contact_id", "lead_id", "first_invoice_date", "contact_first_invoice_order")
 
 
+def contact_lead_rank(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:
+    """Each linked pair with the lead's position among the contact's leads, in order of creation (NULLs last)."""
+    i = load_inputs(spark, source_dir, run_ts, tenants)
+    pairs = cl.link_pairs(i.contacts, i.leads, right_payload=["lead_created_at"])
+    order = [F.col("lead_created_at").asc_nulls_last(), F.col("lead_id").asc()]
+    return rank_within(pairs, ["business_id", "contact_id"], order, "lead_order").select(
+        "business_id", "contact_id", "lead_id", "lead_created_at", "lead_order")
+
+
 def surrogate_keys(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:
     """Row keys of every linked pair and of every contact's placeholder."""
     from kinloom.functions.text import surrogate_key
@@ -127,7 +136,7 @@ def unmatched_contacts(spark, source_dir, run_ts=RUN_TS, tenants=None, history:
     return cl.unmatched_contacts(i.contacts, i.leads, pairs, hist).select("business_id", "contact_id")
 
 
-def contact_lead_snapshot(spark, source_dir, run_ts=RUN_TS, tenants=None, scope: str = "lead",
+def contact_lead_snapshot(spark, source_dir, run_ts=RUN_TS, tenants=None, scope: str = "pair",
                           history: DataFrame | None = None) -> DataFrame:
     """The 20-column snapshot of one run against the stored history (or ``history``)."""
     i = load_inputs(spark, source_dir, run_ts, tenants)
@@ -148,7 +157,7 @@ def _with_current_match(spark, source_dir, run_ts, tenants, scope) -> DataFrame:
 def carry_forward_lead(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:
     """Every contact paired with each live lead of its business that ever matched (as the model
     is written); size is contacts x such leads per tenant."""
-    return _with_current_match(spark, source_dir, run_ts, tenants, "lead")
+    return _with_current_match(spark, source_dir, run_ts, tenants, "pair")
 
 
 def carry_forward_pair(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:

@@ -50,7 +50,7 @@ def _carry(scope: str) -> str:
 
 
 def _ctes(tenant_pred: str | None = None, run_ts: str = RUN_TS, history: str = "contact_lead_history",
-          scope: str = "lead") -> str:
+          scope: str = "pair") -> str:
     """The shared WITH-list: eligible invoices, cleaned inputs, all pairs, links, firsts, snapshot.
 
     ``tenant_pred`` is a predicate on ``{col}`` choosing the run's tenants (all when None).
@@ -171,6 +171,10 @@ SELECT business_id, contact_id, lead_id, first_invoice_date,
        CAST(row_number() OVER (PARTITION BY business_id, lead_id ORDER BY first_invoice_date ASC NULLS LAST,
                                contact_id) AS INTEGER) AS contact_first_invoice_order
 FROM linked"""
+LEADS_IN_ORDER = _BASE + """
+SELECT business_id, contact_id, lead_id, lead_created_at,
+       CAST(row_number() OVER (PARTITION BY contact_id ORDER BY lead_created_at ASC NULLS LAST, lead_id) AS INTEGER) AS lead_order
+FROM linked"""
 UNMATCHED_CONTACTS = _BASE + "\nSELECT business_id, contact_id FROM unmatched"
 SNAPSHOT = _BASE + f"\nSELECT {_SNAP_COLS} FROM snap"
 
@@ -182,7 +186,6 @@ SELECT p.business_id, p.contact_id, p.lead_id, {_ANY_PAIR_FLAG} AS contact_lead_
 FROM allpairs p WHERE {cond}"""
 
 
-CARRIED_BY_LEAD = _carried("lead")
 CARRIED_BY_PAIR = _carried("pair")
 
 MERGED_HISTORY = _BASE + _merge_ctes() + _merged()
@@ -337,12 +340,12 @@ ALL = {
     "first_match": FIRST_MATCHES,
     "lead_contact_rank": LEAD_CONTACT_RANKS,
     "unmatched_contacts": UNMATCHED_CONTACTS,
-    "contact_lead_snapshot": SNAPSHOT,
-    "carry_forward_lead": CARRIED_BY_LEAD,
+    "snapshot_by_pair": SNAPSHOT,
+    "contact_lead_rank": LEADS_IN_ORDER,
     "carry_forward_pair": CARRIED_BY_PAIR,
-    "scd2_merge": MERGED_HISTORY,
-    "scd2_changes": OPENED_VERSIONS,
-    "scd2_hard_deletes": HARD_DELETES,
+    "merge_by_pair": MERGED_HISTORY,
+    "merge_changes_by_pair": OPENED_VERSIONS,
+    "merge_hard_deletes_by_pair": HARD_DELETES,
     "scd2_current": OPEN_VERSIONS,
     "history_as_of": VERSIONS_AS_OF,
     "history_change_feed": CHANGE_EVENTS,
@@ -359,9 +362,8 @@ ALL = {
     "tenant_views": ROWS_PER_TENANT,
     "contact_lead_first_load": FIRST_LOAD,
     "managed_table": FIRST_LOAD,
-    "contact_lead_refresh": MERGED_HISTORY,
     "contact_lead_refresh_pair_scope": PAIR_SCOPE_HISTORY,
-    "tenant_refresh": TENANT_REFRESH,
+    "tenant_refresh_by_pair": TENANT_REFRESH,
     "match_coverage": COVERAGE,
     "lead_type_attribution": LEAD_TYPE_ATTRIBUTION,
     "attribution_lag": ATTRIBUTION_LAG,

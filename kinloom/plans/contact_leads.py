@@ -179,7 +179,7 @@ def _ever_keys(history: DataFrame, scope: str) -> tuple[DataFrame, list[str]]:
     return hist.select(*cols).distinct(), cols
 
 
-def carried_pairs(contacts: DataFrame, leads: DataFrame, history: DataFrame, scope: str = "lead",
+def carried_pairs(contacts: DataFrame, leads: DataFrame, history: DataFrame, scope: str = "pair",
                   salts: int = 16, contact_cols: Sequence[str] = (), lead_cols: Sequence[str] = ()) -> DataFrame:
     """Pairs kept because they (scope 'pair') or their lead (scope 'lead') ever matched.
 
@@ -211,7 +211,7 @@ LEAD_ATTRS = ["lead_type", "lead_email", "lead_phone", "lead_name"]
 
 
 def contact_lead_snapshot(contacts: DataFrame, leads: DataFrame, history: DataFrame,
-                          scope: str = "lead", salts: int = 16, linked: DataFrame | None = None) -> DataFrame:
+                          scope: str = "pair", salts: int = 16, linked: DataFrame | None = None) -> DataFrame:
     """The keyed 20-column snapshot: pair rows (current or carried) and placeholder rows.
 
     ``contacts`` and ``leads`` are the cleaned tables of the run's tenants. ``linked`` may pass

@@ -19,7 +19,7 @@ from kinloom import schemas
 from kinloom.operators import scd2
 from kinloom.operators.audits import AuditFailed, audit_report, blocking_failures
 from kinloom.plans import contact_leads as cl
-from kinloom.session import to_datetime, ts_literal
+from kinloom.session import delete_scratch, to_datetime, ts_literal
 from kinloom.sources.history_store import HistoryStore
 
 _TENANT = re.compile(r"^[A-Za-z0-9][A-Za-z0-9_-]*$")
@@ -71,7 +71,7 @@ class Sources:
         return cl.clean_contacts(contacts, fid, tenants), cl.clean_leads(leads, tenants)
 
 
-def snapshot_for(sources: Sources, history: DataFrame, run_ts, tenants=None, scope: str = "lead",
+def snapshot_for(sources: Sources, history: DataFrame, run_ts, tenants=None, scope: str = "pair",
                  as_of: bool = False) -> DataFrame:
     contacts, leads = sources.cleaned(run_ts, tenants, as_of)
     return cl.contact_lead_snapshot(contacts, leads, history, scope)
@@ -97,7 +97,7 @@ class RefreshResult:
 
 
 def refresh(sources: Sources, history: DataFrame, store: HistoryStore, run_ts, tenants=None,
-            scope: str = "lead", raise_on_failure: bool = False) -> RefreshResult:
+            scope: str = "pair", raise_on_failure: bool = False) -> RefreshResult:
     """Snapshot at ``run_ts``, merge into ``history``, write a new version, audit, publish if clean."""
     tenants = validate_tenants(tenants)
     # The cleaned inputs and the current matches feed several parts of the snapshot; writing
@@ -113,10 +113,13 @@ def refresh(sources: Sources, history: DataFrame, store: HistoryStore, run_ts, t
     version = store.write(merged, run_ts)
     written = store.read_version(version)
     failures = blocking_failures(audit_report(written))
+    delete_scratch(written.sparkSession, scratch)
     if not failures:
         store.publish(version)
-    elif raise_on_failure:
-        raise AuditFailed(failures)
+    else:
+        store.reject(version, failures)
+        if raise_on_failure:
+            raise AuditFailed(failures)
     return RefreshResult(version, not failures, failures, written)
 
 
@@ -176,16 +179,16 @@ def _dated_snapshot(dated: DatedSources, history: DataFrame, t, scope: str) -> D
     return cl.contact_lead_snapshot(contacts, leads, history, scope, linked=linked)
 
 
-def backfill(sources: Sources, store: HistoryStore, start, end, tenants=None, scope: str = "lead",
-             history: DataFrame | None = None, stop_after=None,
+def backfill(sources: Sources, store: HistoryStore, start, end, tenants=None, scope: str = "pair",
+             history: DataFrame | None = None, stop_after=None, audited: bool = False,
              on_commit: Callable[[_dt.datetime, str], None] | None = None) -> str | None:
     """Fold one dated snapshot per run time into the history, strictly in time order.
 
     Every run reads the sources as they stood at its run time and the history committed by the
     previous run, and commits its result as a new version folder before the next run starts, so
-    lineage never grows across runs and a restart resumes from the latest committed run. Runs
-    at or before the latest committed run time are skipped (a committed run repeated with
-    unchanged inputs would change nothing). ``stop_after`` halts after that run time (to test a
+    lineage never grows across runs and a restart resumes from the latest committed run. Committed
+    runs are skipped; a run time before the latest committed one that was never committed is an error.
+    With ``audited``, a run whose history fails a blocking audit is rejected and ends the backfill. ``stop_after`` halts after that run time (to test a
     resume). Returns the last committed version.
     """
     tenants = validate_tenants(tenants)
@@ -196,26 +199,36 @@ def backfill(sources: Sources, store: HistoryStore, start, end, tenants=None, sc
     else:
         current_ts, version = None, None
         hist = history if history is not None else cl.empty_history(sources.contacts.sparkSession)
+    done = {t for t, _ in store.versions()}
+    late = [t for t in run_times(start, end) if current_ts is not None and t < current_ts and t not in done]
+    if late:
+        raise ValueError(f"run time {late[0]} lies before the latest committed run, {current_ts}; restate the history instead")
     stop = to_datetime(stop_after) if stop_after is not None else None
     todo = [t for t in run_times(start, end) if current_ts is None or t > current_ts]
     if stop is not None:
         todo = [t for t in todo if t <= stop] or todo[:0]
     if not todo:
         return version
-    dated = DatedSources(sources, store.scratch(), todo[-1], tenants)
+    scratch = store.scratch()
+    dated = DatedSources(sources, scratch, todo[-1], tenants)
     for t in todo:
         snap = _dated_snapshot(dated, hist, t, scope)
         merged = merge_snapshot(hist, snap, t, tenants, check_time=False)
         version = store.write(merged, t)
+        failures = blocking_failures(audit_report(store.read_version(version))) if audited else []
+        if failures:
+            store.reject(version, failures)
+            raise AuditFailed(failures)
         store.publish(version)
         if on_commit:
             on_commit(t, version)
         hist, current_ts = store.read_version(version), t
+    delete_scratch(dated.spark, scratch)
     return version
 
 
 def restate_and_rebuild(sources: Sources, history: DataFrame, store: HistoryStore, since, end,
-                        tenants=None, scope: str = "lead") -> str | None:
+                        tenants=None, scope: str = "pair") -> str | None:
     """Discard the run's history from ``since`` and rebuild it from dated snapshots up to ``end``.
 
     The restated history is first committed as the starting version; the stored history that

@@ -55,11 +55,19 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_files(spark, f"{source_dir.rstrip('/')}/{name}.parquet", "parquet", schemas.SOURCES[name])
 
 
+def _plain(path: str) -> str:
+    """A path without the local scheme and a trailing slash, for comparison."""
+    return "/" + path.removeprefix("file:").strip("/") if path.startswith(("file:", "/")) else path.rstrip("/")
+
+
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a catalog database, optionally at an explicit location (the per-schema folder)."""
     safe_identifier(name)
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{loc}")
+    stored = spark.catalog.getDatabase(name).locationUri
+    if location and _plain(stored) != _plain(location):
+        raise ValueError(f"database {name} already lies at {stored}")
 
 
 def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
