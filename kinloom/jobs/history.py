@@ -7,6 +7,7 @@ other's versions.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from typing import Sequence
 
@@ -25,6 +26,7 @@ from kinloom.sources.history_store import HistoryStore
 
 RUN_TS = cl.DEFAULT_RUN_TS
 HISTORY_COLUMNS = schemas.HISTORY_COLUMNS
+_log = logging.getLogger(__name__)
 
 
 def read_history(spark, source_dir) -> DataFrame:
@@ -111,6 +113,27 @@ def first_match_churn(spark, source_dir) -> DataFrame:
              .where(F.col("first_leads") >= 2))
 
 
+def history_continuity(spark, source_dir, taken_at="2024-06-30 13:00:00") -> DataFrame:
+    """Past versions that runs after ``taken_at`` lost, altered or backdated, by an earlier stored state."""
+    earlier = spark.read.schema(schemas.HISTORY).parquet(f"{source_dir.rstrip('/')}/contact_lead_history_earlier.parquet")
+    return scd2.altered_versions(earlier.select(*HISTORY_COLUMNS), read_history(spark, source_dir), taken_at)
+
+
+def history_schema_change(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:
+    """Merge a run into a history stored in an older layout; dropped and retyped columns are warned of."""
+    stored = spark.read.parquet(f"{source_dir.rstrip('/')}/contact_lead_history_legacy.parquet")
+    hist, changes = scd2.align_schema(stored, [(f.name, f.dataType.simpleString()) for f in schemas.HISTORY.fields])
+    for change in changes:
+        _log.warning("stored history: %s", change)
+    return R.merge_snapshot(hist, R.snapshot_for(sources(spark, source_dir), hist, run_ts, tenants), run_ts, tenants)
+
+
+def history_repair(spark, source_dir, run_ts=RUN_TS, store_root: str | None = None) -> DataFrame:
+    """Repair a damaged history so that its audits pass again; it is published only if they do."""
+    store = HistoryStore(spark, _fresh_root(spark, "repair", store_root))
+    return R.repair(read_history(spark, source_dir), store, run_ts).history
+
+
 # ----------------------------------------------------------------------------- audits
 
 def audit_duplicate_current(spark, source_dir) -> DataFrame:

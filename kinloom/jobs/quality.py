@@ -91,9 +91,9 @@ def invoice_quarantine(spark, source_dir, target: str | None = None) -> DataFram
     root = (target or f"{warehouse_root(spark)}/kinloom/invoice_split-{uuid.uuid4().hex[:12]}").rstrip("/")
     (checked.select(*inv.columns, "reason", F.col("reason").isNotNull().alias("quarantined"))
             .write.mode("errorifexists").partitionBy("quarantined").parquet(root))
-    schema = T.StructType([*inv.schema.fields, T.StructField("reason", T.StringType())])
+    with_reason = T.StructType([*inv.schema.fields, T.StructField("reason", T.StringType())])
     halves = {}
-    for name, flag in (("invoices_clean", "false"), ("invoices_quarantine", "true")):
+    for name, flag, schema in (("invoices_clean", "false", inv.schema), ("invoices_quarantine", "true", with_reason)):
         path = f"{root}/quarantined={flag}"
         df = (spark.read.schema(schema).parquet(path) if path_exists(spark, path)
               else spark.createDataFrame([], schema))

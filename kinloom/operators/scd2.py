@@ -196,6 +196,35 @@ def restate(history: DataFrame, since, in_run: Column | None = None) -> DataFram
     return history.where(keep).withColumn(VALID_TO, reopened).select(*history.columns)
 
 
+def without_overlaps(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At most one version per key at any time.
+
+    Empty and negative intervals go. Of versions of a key with one ``valid_from`` the one that ends first
+    stays (an open one only if there is no other), and a version that outlasts the start of the next ends there.
+    """
+    start, end = F.col(VALID_FROM), F.col(VALID_TO)
+    same_start = Window.partitionBy(*keys, VALID_FROM).orderBy(end.asc_nulls_last(), F.xxhash64(*history.columns))
+    in_time = Window.partitionBy(*keys).orderBy(VALID_FROM)
+    return (history.where(end.isNull() | (end > start))
+            .withColumn("_n", F.row_number().over(same_start)).where("_n = 1")
+            .withColumn(VALID_TO, F.least(end, F.lead(VALID_FROM).over(in_time)))  # least() skips NULLs
+            .select(*history.columns))
+
+
+def altered_versions(earlier: DataFrame, later: DataFrame, taken_at) -> DataFrame:
+    """Rows that ``earlier``, stored after the run at ``taken_at``, and ``later`` do not agree on.
+
+    Runs only close open versions and add new ones, so ``later`` without what happened after
+    ``taken_at`` must equal ``earlier``. Each distinct row held a different number of times comes with both
+    numbers, ``earlier_copies`` and ``expected_copies``.
+    """
+    t, columns = ts_literal(taken_at), earlier.columns
+    expected = later.where(F.col(VALID_FROM) <= t).withColumn(VALID_TO, F.when(F.col(VALID_TO) <= t, F.col(VALID_TO)))
+    both = earlier.withColumn("_earlier", F.lit(True)).unionByName(expected.select(columns).withColumn("_earlier", F.lit(False)))
+    return (both.groupBy(*columns).agg(F.count_if("_earlier").alias("earlier_copies"), F.count_if(~F.col("_earlier")).alias("expected_copies"))
+            .where("earlier_copies <> expected_copies"))
+
+
 def align_schema(history: DataFrame, target_columns: Sequence[tuple[str, str]]) -> tuple[DataFrame, list[str]]:
     """Bring a stored history to a new column list, returning warnings for destructive changes.
 

@@ -12,10 +12,11 @@ import re
 from dataclasses import dataclass, field
 from typing import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinloom import schemas
+from kinloom.functions.text import surrogate_key
 from kinloom.operators import scd2
 from kinloom.operators.audits import AuditFailed, audit_report, blocking_failures
 from kinloom.plans import contact_leads as cl
@@ -123,6 +124,36 @@ def refresh(sources: Sources, history: DataFrame, store: HistoryStore, run_ts, t
     return RefreshResult(version, not failures, failures, written)
 
 
+def repaired(history: DataFrame) -> DataFrame:
+    """The history without overlapping versions, and without placeholders of contacts that have open pairs.
+
+    Such a placeholder ends when the first of these pairs opened, and goes if it was not open before that.
+    Row keys are computed anew from the ids.
+    """
+    is_open = F.col("valid_to").isNull()
+    of_contact = Window.partitionBy("business_id", "contact_id")
+    paired = F.min(F.when(is_open & F.col("lead_id").isNotNull(), F.col("valid_from"))).over(of_contact)
+    placeholder = is_open & F.col("lead_id").isNull()
+    return (scd2.without_overlaps(history, ["business_id", "contact_id", "lead_id"])
+            .withColumn("_paired", paired)
+            .withColumn("valid_to", F.when(placeholder, F.col("_paired")).otherwise(F.col("valid_to")))
+            .where("valid_to IS NULL OR valid_to > valid_from")
+            .withColumn(schemas.KEY, surrogate_key("business_id", "contact_id", F.coalesce("lead_id", F.lit(""))))
+            .select(*history.columns))
+
+
+def repair(history: DataFrame, store: HistoryStore, run_ts) -> RefreshResult:
+    """Write the repaired history as a new version and publish it if its blocking audits pass."""
+    version = store.write(repaired(history), run_ts)
+    written = store.read_version(version)
+    failures = blocking_failures(audit_report(written))
+    if failures:
+        store.reject(version, failures)
+    else:
+        store.publish(version)
+    return RefreshResult(version, not failures, failures, written)
+
+
 def run_times(start, end, step: _dt.timedelta = _dt.timedelta(days=1)) -> list[_dt.datetime]:
     """start, start + step, ... up to and including end."""
     t, stop, out = to_datetime(start), to_datetime(end), []
