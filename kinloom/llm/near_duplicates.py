@@ -6,10 +6,11 @@
 2. Documents with equal sets form a class; only one sketch per class goes on.
 3. Sketches are cut into bands. Classes that agree in a band are candidates. Within such a group
    the Jaccard similarity is estimated from the registers, less the expected chance collisions.
-   Only a spanning forest of the most similar pairs leaves a group, never all of its pairs.
+   In the first pass, only a spanning forest of the most similar pairs leaves a group.
 4. These pairs are confirmed on the texts' full sets and joined into components. A second pass
    confirms every remaining candidate pair whose ends are still in different components, so
-   no link that could join two components goes untested.
+   no link that could join two components goes untested. A large group of texts that are nearly but
+   not quite similar enough makes this pass expensive: its pairs grow with the square of the group.
 
 Groups of any size are split into square tiles of at most ``TILE`` rows a side, so one group of
 near copies is compared by many tasks with bounded memory.
