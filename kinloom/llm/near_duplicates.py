@@ -8,17 +8,18 @@
    the Jaccard similarity is estimated from the registers, less the expected chance collisions.
    In the first pass, only a spanning forest of the most similar pairs leaves a group.
 4. These pairs are confirmed on the texts' full sets and joined into components. A second pass
-   confirms every remaining candidate pair whose ends are still in different components, so
-   no link that could join two components goes untested. A large group of texts that are nearly but
-   not quite similar enough makes this pass expensive: its pairs grow with the square of the group.
+   looks at every remaining candidate pair whose ends are still in different components, so
+   no link that could join two components goes untested. It sends each text of such a pair to the
+   tile where the pair meets, counts shared shingles there, and returns a spanning forest of the
+   links, never the pairs.
 
-Groups of any size are split into square tiles of at most ``TILE`` rows a side, so one group of
-near copies is compared by many tasks with bounded memory.
+Groups of any size are split into square tiles of about ``TILE`` rows and ``TILE_SHINGLES`` shingles
+a side, so one group of near copies is compared by many tasks with bounded memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ REGISTERS = BANDS * BAND_ROWS
 MANTISSA_BITS = 10
 SLACK = 0.13  # over four standard deviations of an estimate from REGISTERS registers
 TILE = 1024
+TILE_SHINGLES = 1_000_000
 
 _BORROW = np.stack([np.random.default_rng(i).permutation(REGISTERS) for i in range(REGISTERS)]).astype(np.uint8)
 
@@ -90,21 +92,27 @@ def sketches(documents: DataFrame, id_column: str, text_column: str, width: int)
 
 
 def _candidate_groups(classes: DataFrame) -> DataFrame:
-    """(tile, side, id, size): members of each distinct group of classes that agree in a band."""
-    keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(
-        b, F.substring(F.col("registers"), b * (2 * BAND_ROWS) + 1, F.lit(2 * BAND_ROWS))))
-    members = written(classes.select("id", F.explode(keys).alias("band")), "bands")
-    groups = (members.groupBy("band").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(id))").alias("x"),
+    """(tile, side, band, id): members of each distinct group of classes that agree in a band.
+
+    Of bands with the same members, the group keeps the first.
+    """
+    keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: b * F.lit(1 << 58) + F.shiftrightunsigned(
+        F.xxhash64(F.substring(F.col("registers"), b * (2 * BAND_ROWS) + 1, F.lit(2 * BAND_ROWS))), 6))
+    members = written(classes.select("id", "n_shingles", F.explode(keys).alias("band")), "bands")
+    groups = (members.groupBy("band").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"),
+                                          F.expr("bit_xor(xxhash64(id))").alias("x"),
                                           F.expr("bit_xor(xxhash64(id, 1))").alias("y"))
-              .where("n > 1").groupBy("n", "x", "y").agg(F.min("band").alias("band")))
-    groups = written(groups.select("band", F.ceil(F.col("n") / TILE).cast("int").alias("parts")), "groups")
+              .where("n > 1").groupBy("n", "shingles", "x", "y").agg(F.min("band").alias("band")))
+    parts = F.ceil(F.greatest(F.col("n") / TILE, F.least(F.col("shingles") / TILE_SHINGLES, "n")))
+    groups = written(groups.select("band", parts.cast("int").alias("parts")), "groups")
     mine = F.pmod(F.xxhash64("id", "band"), F.col("parts")).cast("int")
     others = F.sequence(F.lit(0), F.col("parts") - 1)
     return (members.join(groups, "band").withColumn("mine", mine)
             .select("id", "band", "mine", F.explode(others).alias("other"))
             .select("id", F.xxhash64("band", F.least("mine", "other"), F.greatest("mine", "other")).alias("tile"),
                     F.when(F.col("mine") == F.col("other"), 0).when(F.col("mine") < F.col("other"), 1)
-                    .otherwise(2).alias("side")))
+                    .otherwise(2).alias("side"),
+                    F.shiftright("band", 58).cast("int").alias("band")))
 
 
 def _close_pairs(tile, side, size, registers, part, least):
@@ -146,40 +154,125 @@ def _forest(pairs: np.ndarray) -> np.ndarray:
     return pairs[:, keep]
 
 
-def _candidates(groups: DataFrame, threshold: float, forest: bool) -> DataFrame:
-    """Distinct (a, b) candidate pairs of ``groups`` (tile, side, id, n_shingles, registers, part).
-
-    Pairs within one part (an already known component) are left out.
-    """
-    least = threshold - SLACK
-
-    def pairs(batch: pa.Table) -> pa.RecordBatch:
-        columns = [batch.column(c).to_numpy() for c in ("tile", "side", "n_shingles", "part", "id")]
-        tile, side, size, part, ids = columns
-        registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        found = _close_pairs(tile, side, size, registers, part, least)
-        if forest:
-            found = _forest(found)
-        a, b = ids[found[0]], ids[found[1]]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+def _per_tile(rows: DataFrame, work: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply ``work`` to all rows of one or more whole tiles at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None  # the last tile of a batch may go on in the next one
+        rest = []  # the last tile of a batch may go on in the next ones
         for batch in batches:
             if not batch.num_rows:
                 continue
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([rest, table]) if rest else table
-            tile = table.column("tile").to_numpy()
+            tile = batch.column("tile").to_numpy()
+            if rest and rest[-1].column("tile")[0].as_py() != tile[0]:
+                yield work(pa.Table.from_batches(rest).combine_chunks())
+                rest = []
             cut = int(np.searchsorted(tile, tile[-1]))
             if cut:
-                yield pairs(table.slice(0, cut).combine_chunks())
-            rest = table.slice(cut)
+                yield work(pa.Table.from_batches([*rest, batch.slice(0, cut)]).combine_chunks())
+                rest = []
+            rest.append(batch.slice(cut))
         if rest:
-            yield pairs(rest.combine_chunks())
+            yield work(pa.Table.from_batches(rest).combine_chunks())
+
+    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, schema)
+
+
+def _near(batch: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row pairs of ``batch`` whose estimate reaches ``least``, and the rows' registers."""
+    columns = [batch.column(c).to_numpy() for c in ("tile", "side", "n_shingles")]
+    registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+    return _close_pairs(*columns, registers, batch.column("part").to_numpy(), least), registers
+
+
+def _likely_links(groups: DataFrame, threshold: float) -> DataFrame:
+    """Distinct pairs (a, b): a spanning forest of the candidate pairs of each tile.
+
+    ``groups`` has the columns tile, side, id, n_shingles, registers and part.
+    """
+
+    def forest(batch: pa.Table) -> pa.RecordBatch:
+        found = _forest(_near(batch, threshold - SLACK)[0])
+        ids = batch.column("id").to_numpy()
+        a, b = ids[found[0]], ids[found[1]]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return _per_tile(groups, forest, "a long, b long").distinct()
+
+
+def _undecided(groups: DataFrame, threshold: float) -> DataFrame:
+    """Rows (tile, side, id, part) that have a candidate in another part in their tile.
+
+    A pair that meets in several bands counts in the first of them only.
+    """
+
+    columns = ["tile", "side", "id", "part"]
+
+    def rows(batch: pa.Table) -> pa.RecordBatch:
+        found, registers = _near(batch, threshold - SLACK)
+        band = batch.column("band").to_numpy()
+        needed = np.zeros(batch.num_rows, bool)
+        for k in range(0, found.shape[1], 50_000):
+            a, b = found[:2, k:k + 50_000]
+            agree = (registers[a] == registers[b]).reshape(-1, BANDS, BAND_ROWS).all(2)
+            here = agree.argmax(1) == band[a]
+            needed[a[here]] = needed[b[here]] = True
+        return pa.RecordBatch.from_arrays([pa.array(batch.column(c).to_numpy()[needed]) for c in columns], columns)
+
+    return _per_tile(groups, rows, "tile long, side int, id long, part long")
+
+
+def _link_parts(side, part, owner, values, percent: int) -> list[tuple[int, int]]:
+    """Row pairs of one tile that are linked and join all parts that links join.
+
+    ``owner`` and ``values`` are the rows' shingle sets, in row order. An empty set has no links.
+    """
+    code = np.append(np.unique(values, return_inverse=True)[1], len(values))  # one spare entry, never marked
+    size = np.bincount(owner, minlength=len(part))
+    end = np.cumsum(size)
+    marked = np.zeros(len(code), np.uint8)
+    part, links = part.copy(), []
+    for i in range(len(part) - 1):
+        rest = slice(i + 1, None)
+        open_ = (part[rest] != part[i]) & ((side[i] == 0) | (side[rest] != side[i]))
+        open_ &= 100 * np.minimum(size[rest], size[i]) >= percent * np.maximum(size[rest], size[i])
+        if not size[i] or not open_.any():
+            continue
+        mine = code[end[i] - size[i]:end[i]]
+        marked[mine] = 1
+        shared = np.add.reduceat(marked[code[end[i]:]], end[i:-1] - end[i], dtype=np.int64)
+        marked[mine] = 0
+        for j in i + 1 + np.flatnonzero(open_ & (100 * shared >= percent * (size[rest] + size[i] - shared))):
+            if part[j] != part[i]:
+                links.append((i, int(j)))
+                part[part == part[j]] = part[i]
+    return links
+
+
+def _missed_links(rows: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between parts among the ``rows`` (tile, side, id, part) of each tile.
+
+    Shared shingles are counted on the full sets of ``documents`` (id, text).
+    """
+    rows = written(rows, "undecided")
+    texts = only_ids(documents, written(rows.select("id").distinct(), "undecided-ids"), "id")
+
+    def links(batch: pa.Table) -> pa.RecordBatch:
+        tile, side, part, ids = (batch.column(c).to_numpy() for c in ("tile", "side", "part", "id"))
+        edges = [0, *np.flatnonzero(np.diff(tile)) + 1, len(tile)]
+        found = []
+        for start, stop in zip(edges[:-1], edges[1:], strict=True):
+            texts = batch.column("text").slice(start, stop - start).cast(pa.binary()).to_pylist()
+            owners, sets = [], []
+            for first, counts, hashes in word_batches([t.translate(LOWER) for t in texts]):
+                owner, values = shingle_sets(counts, hashes, width)
+                owners.append(owner + first)
+                sets.append(values)
+            found += [(ids[start + i], ids[start + j]) for i, j in _link_parts(
+                side[start:stop], part[start:stop], np.concatenate(owners), np.concatenate(sets), percent)]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    dealt = groups.repartition("tile").sortWithinPartitions("tile")
-    return dealt.mapInArrow(run, "a long, b long").distinct()
+    return _per_tile(rows.join(texts, "id"), links, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
@@ -228,13 +321,13 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
              .where("id is not null and text is not null"))
 
     groups = written(_candidate_groups(classes).join(classes.select("id", "n_shingles", "registers"), "id"), "tiles")
-    first = _candidates(groups.withColumn("part", F.col("id")), percent / 100, forest=True)
+    first = _likely_links(groups.withColumn("part", F.col("id")), percent / 100)
     links = written(confirmed(first, texts, width, percent), "links")
     known = written(components(links, "a", "b"), "parts")
 
     parts = groups.join(known.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "part", F.coalesce("component", "id")).drop("component")
-    second = confirmed(_candidates(parts, percent / 100, forest=False), texts, width, percent)
+    second = _missed_links(_undecided(parts, percent / 100), texts, width, percent)
     known = written(components(links.union(second), "a", "b"), "parts")
 
     named = written(classes.join(known.withColumnRenamed("node", "id"), "id", "left").select(

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from kinloom.llm import (bm25_search, byte_pair_tokens, near_duplicates, quality_model, repeated_passages, source_mix, text_outliers,
                          token_files, tree_shards, web_archive)
+from kinloom.llm.near_duplicates import _link_parts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, score string, size string"
@@ -65,6 +66,28 @@ def test_near_duplicates_equal_all_pairs(documents, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_links_between_parts_join_what_all_pairs_join():
+    rng = np.random.default_rng(1)
+    for turn in range(200):
+        n, base = int(rng.integers(2, 14)), rng.choice(60, 20, replace=False)
+        changed = [rng.random(20) < rng.choice([0, 0.05, 0.1, 0.3]) for _ in range(n)]
+        sets = [set(np.where(c, rng.integers(0, 60, 20), base).tolist()) if rng.random() > 0.1 else set() for c in changed]
+        side = np.zeros(n, int) if turn % 2 else rng.integers(1, 3, n)
+        part = rng.integers(0, n, n)
+        want = {(i, j) for i in range(n) for j in range(i + 1, n) if (side[i] == 0 or side[i] != side[j])
+                and sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
+
+        def joined(links, part=part):
+            part = part.tolist()
+            for i, j in links:
+                part = [part[i] if p == part[j] else p for p in part]
+            return [part.index(p) for p in part]
+
+        got = _link_parts(side, part, np.repeat(np.arange(n), [len(s) for s in sets]),
+                          np.array([v for s in sets for v in sorted(s)], np.uint64), 80)
+        assert set(got) <= want and joined(got) == joined(want)
+
+
 def test_repeated_passages_go_from_later_documents_only(documents, nothing):
     rows = {r.doc_id: r for r in repeated_passages.drop_repeated_passages(documents).collect()}
     originals = {r[0]: r[1] for r in _rows()}
