@@ -12,7 +12,7 @@ equal keys together, and a grouped ``bool_or`` per rule (partially aggregated be
 both removes duplicate pairs and yields one flag per rule. Every joined key is a true match, so
 no candidate is ever filtered out afterwards, and no pair is capped or sampled. A key shared by
 very many records on both sides (a dummy number in the largest tenant) produces exactly its true
-matches; adaptive execution splits such a skewed join partition over several tasks.
+matches; ``join_split`` spreads them over many tasks.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from kinloom.functions.text import non_empty, suffixes
 _KIND = "_kind"
 _KEY = "_key"
 _KEYS = "_keys"
-
+TILE = 2048  # rows a side of a heavy key that one task pairs
 
 _KEY_TYPE = f"array<struct<{_KIND}:string,{_KEY}:string>>"
 
@@ -158,19 +158,49 @@ def explode_keys(df: DataFrame, by: Sequence[str], id_col: str, rules, side: str
               .where(F.col(_KEY).isNotNull()))
 
 
+def join_split(left: DataFrame, right: DataFrame, on: Sequence[str], tile: int = TILE) -> DataFrame:
+    """Inner equi-join that spreads the pairs of a heavy key over many tasks.
+
+    A number that thousands of records share makes little input but millions of pairs, which Spark's
+    own skew handling, measured in input bytes, does not see. Keys are counted on both sides first. One
+    with more than ``tile * tile`` pairs becomes a grid of cells of about ``tile`` rows a side, and each of
+    its rows goes to the cells of its grid line, so no pair is lost or doubled. The list of heavy keys is
+    shorter than the number of output pairs divided by ``tile * tile``.
+    """
+    on, spark = list(on), left.sparkSession
+    code = F.xxhash64(*on).alias("_code")
+    n, m = (side.groupBy(code).agg(F.count("*").alias(name)) for side, name in ((left, "_n"), (right, "_m")))
+    heavy = (n.join(m, "_code").where(F.col("_n").cast("double") * F.col("_m") > tile * tile)
+             .select("_code", *(F.ceil(F.col(c) / tile).cast("int").alias(c) for c in ("_n", "_m"))).collect())
+    if not heavy:
+        return left.join(right, on)
+    grid = F.broadcast(spark.createDataFrame(heavy, "_code long, _n int, _m int"))
+    light = left.join(grid, code == F.col("_code"), "left_anti").join(right, on)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def cells(side: DataFrame, mine: str, others: str) -> DataFrame:
+        line = F.pmod(F.xxhash64(F.lit("line"), *side.columns), F.col(mine)).cast("int").alias(f"_at{mine}")
+        lines = F.explode(F.sequence(F.lit(0), F.col(others) - 1)).alias(f"_at{others}")
+        return (side.join(grid, code == F.col("_code")).select(*side.columns, line, others)
+                .select(*side.columns, f"_at{mine}", lines).repartition(tasks, *on, "_at_n", "_at_m"))
+
+    split = cells(left, "_n", "_m").join(cells(right, "_m", "_n"), [*on, "_at_n", "_at_m"])
+    return light.unionByName(split.drop("_at_n", "_at_m"))
+
+
 def link(left: DataFrame, right: DataFrame, rules, by: Sequence[str] = ("business_id",),
          left_id: str = "contact_id", right_id: str = "lead_id",
-         right_payload: Sequence[str] = ()) -> DataFrame:
+         right_payload: Sequence[str] = (), tile: int = TILE) -> DataFrame:
     """Pairs (by..., left_id, right_id) satisfying at least one rule, one boolean per rule.
 
     Flags are TRUE when their rule holds and FALSE otherwise, never NULL. ``right_payload``
     columns (constant per right record) are carried to the output without another join.
-    Rows of different ``by`` values never pair.
+    Rows of different ``by`` values never pair. Keys are counted when this is called, see ``join_split``.
     """
     by = list(by)
     lk = explode_keys(left, by, left_id, rules, "left")
     rk = explode_keys(right, by, right_id, rules, "right", right_payload)
-    joined = lk.join(rk, [*by, _KIND, _KEY], "inner")
+    joined = join_split(lk, rk, [*by, _KIND, _KEY], tile)
     aggs = [F.bool_or(F.col(_KIND).isin(rule.kinds())).alias(rule.name) for rule in rules]
     aggs += [F.any_value(c).alias(c) for c in right_payload]
     return joined.groupBy(*by, left_id, right_id).agg(*aggs)

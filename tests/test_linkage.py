@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kinloom.operators.linkage import ExactRule, SuffixRule, evaluate_rules, link, suffix_match
+from kinloom.operators.linkage import ExactRule, SuffixRule, evaluate_rules, join_split, link, suffix_match
 
 SUFFIX_CASES = [
     ("0298765432", "98765432", True),
@@ -70,3 +70,22 @@ def test_link_plan_has_no_product_or_python(spark):
     text = plan._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in text
+
+
+def test_heavy_key_is_spread_over_tasks_without_losing_pairs(spark):
+    left = spark.range(900).selectExpr("'b' as b", "id as cid", "if(id < 700, '0400000000', if(id < 710, null, string(id))) as k")
+    right = spark.range(600).selectExpr("'b' as b", "id as lid", "if(id < 500, '0400000000', string(id + 250)) as k")
+    plain, split = left.join(right, ["b", "k"]), join_split(left, right, ["b", "k"], tile=50)
+    assert split.columns == plain.columns
+    assert split.exceptAll(plain).count() == plain.exceptAll(split).count() == 0
+    assert plain.count() == 700 * 500 + 100
+    tasks = split.where("k = '0400000000'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 700 * 500 / 2
+
+
+def test_linking_with_heavy_keys_equals_plain_linking(spark):
+    left = spark.range(80).selectExpr("'b' as b", "id as cid", "if(id % 2 = 0, '0412345678', concat('02', 98765000 + id)) as c")
+    right = spark.range(60).selectExpr("'b' as b", "id as lid", "if(id % 3 = 0, '412345678', string(98765000 + id)) as l")
+    plain, split = (link(left, right, [SuffixRule("m", left="c", right="l")], by=["b"], left_id="cid", right_id="lid", tile=tile)
+                    for tile in (2048, 5))
+    assert plain.count() == 40 * 20 + 20 and split.exceptAll(plain).count() == plain.exceptAll(split).count() == 0
