@@ -1,11 +1,11 @@
-"""Exact top-k search by BM25 over a sharded inverted index with block-max pruning.
-
-Each task indexes the documents it reads as one shard: postings by term, and for every term the largest
-contribution in each block of documents. Document frequencies and lengths are summed over all shards
-first, so scores do not depend on the sharding. A query's terms go only to shards that have them. There
-the block maxima bound what a document of a block can score; blocks are scored from the highest bound
-down, and those that cannot reach the k-th best score found so far are skipped. The shards' best
-documents are merged into the exact answer.
+"""Exact top-k search by BM25 over a sharded inverted index, with whole texts as queries.
+
+Each task indexes the documents it reads as one shard: postings by term. Document frequencies and lengths
+are summed over all shards first, so scores do not depend on the sharding. Every query goes to every shard
+with all its terms. There a single-precision estimate is made for all documents: terms that many documents
+have are summed by a matrix product, the others from their postings. Documents whose estimate comes within
+its rounding error of the k-th best are scored exactly. The shards' best documents are merged into the
+exact answer.
 """
 
 from __future__ import annotations
@@ -22,8 +22,13 @@ from kinloom.llm.words import LOWER, word_batches
 from kinloom.session import written
 
 K1, B = 1.2, 0.75
-BLOCK = 64
 SHARD_CHARS = 64 << 20
+# Queries that go to one task with a shard (on average), and those estimated at once there.
+QUERIES, BATCH = 16384, 64
+# Terms summed by the matrix product: this many at most, each in a twelfth of the shard's documents or more.
+COMMON, COMMON_CELLS = 512, 32 << 20
+# Above twice the relative rounding error of a sum of COMMON products.
+MARGIN = 1e-4
 # Letter case (A-Z) and ASCII punctuation do not matter.
 _PLAIN = bytes(32 if chr(LOWER[b]) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else LOWER[b] for b in range(256))
 
@@ -76,10 +81,10 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for first, _, doc, term, frequency in _terms(batch.column(1).cast(pa.binary()).to_pylist()):
-                yield pa.RecordBatch.from_arrays([pa.array(ids[doc + first]), pa.array(term), pa.array(frequency)], ["query", "term", "frequency"])
+            for first, _, doc, term, _ in _terms(batch.column(1).cast(pa.binary()).to_pylist()):
+                yield pa.RecordBatch.from_arrays([pa.array(ids[doc + first]), pa.array(term)], ["query", "term"])
 
-    return queries.mapInArrow(run, "query long, term long, frequency long")
+    return queries.mapInArrow(run, "query long, term long")
 
 
 def _spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -88,51 +93,62 @@ def _spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 
 class ShardIndex:
-    """The postings of one shard, with the largest contribution of each term in each block of documents."""
+    """The postings of one shard, by term and by document, and a matrix of its most common terms."""
 
     def __init__(self, row: dict, mean_length: float):
         self.ids, self.terms = np.array(row["ids"]), np.array(row["terms"])
-        docs, frequency = np.frombuffer(row["docs"], "<i4"), np.frombuffer(row["frequencies"], "<i4")
+        self.docs, frequency = np.frombuffer(row["docs"], "<i4"), np.frombuffer(row["frequencies"], "<i4")
         norm = K1 * (1 - B + B * np.array(row["lengths"]) / mean_length)
-        self.docs, self.parts = docs, frequency * (K1 + 1) / (frequency + norm[docs])
-        owner = np.repeat(np.arange(len(self.terms)), row["counts"])
-        self.first = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(docs // BLOCK, prepend=-1) != 0))
-        self.size, self.block = np.diff(self.first, append=len(docs)), docs[self.first] // BLOCK
-        self.most = np.maximum.reduceat(self.parts, self.first)
-        self.ends = np.searchsorted(owner[self.first], np.arange(len(self.terms) + 1))
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, scores) of the k best documents; equal scores by id."""
-        at = np.searchsorted(self.terms, terms)
-        count = self.ends[at + 1] - self.ends[at]
-        cells, weight = _spans(self.ends[at], count), np.repeat(weights, count)
-        bound = np.bincount(self.block[cells], weight * self.most[cells])
-        top = np.sort(bound)[-min(4, len(bound))]
-        docs, scores = self._score(cells, weight, bound >= top)
-        if len(scores) >= k and (least := np.partition(scores, -k)[-k]) > 0:
-            rest = (bound < top) & (bound >= least * (1 - 1e-9))
-        else:
-            rest = (bound < top) & (bound > 0)
-        if rest.any():
-            more = self._score(cells, weight, rest)
-            docs, scores = np.concatenate([docs, more[0]]), np.concatenate([scores, more[1]])
+        parts = frequency * (K1 + 1) / (frequency + norm[self.docs])
+        self.parts, self.count = parts.astype(np.float32), np.array(row["counts"], np.int64)
+        self.start = np.cumsum(self.count) - self.count
+        by_doc = np.argsort(self.docs, kind="stable")
+        self.doc_terms = np.repeat(np.arange(len(self.terms), dtype=np.int32), self.count)[by_doc]
+        self.doc_parts, self.doc_count = parts[by_doc], np.bincount(self.docs, minlength=len(self.ids))
+        self.doc_start = np.cumsum(self.doc_count) - self.doc_count
+        common = np.argsort(-self.count, kind="stable")[:min(COMMON, COMMON_CELLS // len(self.ids))]
+        common = common[self.count[common] * 12 >= len(self.ids)]
+        self.row = np.full(len(self.terms), -1)
+        self.row[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), len(self.ids)), np.float32)
+        at = _spans(self.start[common], self.count[common])
+        self.matrix[np.repeat(np.arange(len(common)), self.count[common]), self.docs[at]] = self.parts[at]
+
+    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(ids, scores) of the k best documents for the terms and weights of each query; equal scores by id."""
+        for i in range(0, len(queries), BATCH):
+            known = []
+            for terms, weights in queries[i:i + BATCH]:
+                at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+                here = self.terms[at] == terms
+                known.append((at[here], weights[here]))
+            common = np.zeros((len(known), len(self.matrix)), np.float32)
+            for j, (at, weights) in enumerate(known):
+                inside = self.row[at] >= 0
+                common[j, self.row[at[inside]]] = weights[inside]
+            for estimate, (at, weights) in zip(common @ self.matrix, known, strict=True):
+                yield self._best(estimate, at, weights, k)
+
+    def _best(self, estimate: np.ndarray, at: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        rare = self.row[at] < 0
+        start, count = self.start[at[rare]], self.count[at[rare]]
+        cells = _spans(start, count)
+        estimate = estimate + np.bincount(self.docs[cells], np.repeat(weights[rare].astype(np.float32), count) * self.parts[cells], len(estimate))
+        least = np.partition(estimate, -k)[-k] if len(estimate) > k else 0
+        docs = np.flatnonzero((estimate > 0) & (estimate >= least * (1 - MARGIN)))
+        weight = np.zeros(len(self.terms))
+        weight[at] = weights
+        cells = _spans(self.doc_start[docs], self.doc_count[docs])
+        scores = np.bincount(np.repeat(np.arange(len(docs)), self.doc_count[docs]), weight[self.doc_terms[cells]] * self.doc_parts[cells], len(docs))
+        scores = np.round(scores, 9)
         best = np.lexsort((docs, -scores))[:k]
         return self.ids[docs[best]], scores[best]
 
-    def _score(self, cells: np.ndarray, weight: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        use = chosen[self.block[cells]]
-        cells, weight = cells[use], weight[use]
-        at = _spans(self.first[cells], self.size[cells])
-        docs, inverse = np.unique(self.docs[at], return_inverse=True)
-        return docs, np.round(np.bincount(inverse, np.repeat(weight, self.size[cells]) * self.parts[at]), 9)
 
+def search(documents: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(query_id, rank, doc_id, score): for each query id the ``k`` best of all documents, equal scores by id.
 
-def search(documents: DataFrame, queries: DataFrame, k: int = 10, most_terms: int = 25, id_column: str = "doc_id",
-           text_column: str = "text") -> DataFrame:
-    """(query_id, rank, doc_id, score): for each query row the ``k`` best of all documents, equal scores by id.
-
-    A query is the ``most_terms`` terms of its whole text that weigh most (frequency in the text times inverse
-    document frequency), as in "more like this" searches. Only documents that share a term are found; NULL and empty
+    A query is the set of all terms of its whole text. Only documents that share a term are found; NULL and empty
     texts find nothing and are not found. Rows with a NULL id take no part. Other columns are ignored.
     """
     rows, asked = (x.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull()).select(F.col(id_column).cast("long"), text_column)
@@ -141,27 +157,29 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, most_terms: in
     total = shards.agg(F.sum(F.size("ids")).alias("n"), F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)).alias("words")).first()
     n, mean_length = total.n or 0, max(1.0, (total.words or 0) / max(1, total.n or 0))
 
-    entries = shards.select(F.col("shard").alias("home"), F.inline(F.arrays_zip("terms", "counts"))).withColumnRenamed("terms", "term")
+    entries = shards.select(F.inline(F.arrays_zip("terms", "counts"))).withColumnRenamed("terms", "term")
     terms = written(_query_terms(asked), "query-terms")
     frequencies = entries.join(terms.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("counts").alias("df"))
-    idf = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    weighted = terms.join(frequencies, "term").withColumn("weight", idf)
-    strongest = Window.partitionBy("query").orderBy(F.desc(F.col("frequency") * F.col("weight")), "term")
-    chosen = written(weighted.withColumn("place", F.row_number().over(strongest)).where(F.col("place") <= most_terms)
-                     .select("query", "term", "weight"), "chosen-terms")
-    routed = entries.select("home", "term").join(chosen, "term")
+    whole = written(terms.join(frequencies, "term").groupBy("query").agg(F.sort_array(F.collect_set(F.struct("term", "df"))).alias("t"))
+                    .select("query", F.col("t.term").alias("terms"), F.col("t.df").alias("df")), "queries")
+    parts = 1 + whole.count() // QUERIES
+    # One short name per shard, so sending them to every task is safe.
+    routed = whole.withColumn("part", F.pmod(F.xxhash64("query"), F.lit(parts))).crossJoin(F.broadcast(shards.select(F.col("shard").alias("home"))))
+    cells = shards.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
 
     def find(index: pa.Table, wanted: pa.Table) -> pa.Table:
-        wanted = wanted.sort_by([("query", "ascending"), ("term", "ascending")])
-        query, term, weight = (wanted.column(c).to_numpy() for c in ("query", "term", "weight"))
-        found, first = [], np.flatnonzero(np.diff(query, prepend=query[:1] - 1)) if len(query) else []
-        if len(query):
+        found, query = [], wanted.column("query").to_numpy()
+        if len(query) and len(index):
             shard = ShardIndex(index.to_pylist()[0], mean_length)
-            found = [shard.search(term[a:b], weight[a:b], k) for a, b in zip(first, [*first[1:], len(query)], strict=True)]
-        return pa.table({"query_id": pa.array(np.repeat(query[first], [len(f[0]) for f in found]) if found else [], pa.int64()),
+            texts = []
+            for terms, df in zip(wanted.column("terms"), wanted.column("df"), strict=True):
+                df = df.values.to_numpy()
+                texts.append((terms.values.to_numpy(), np.log(1 + (n - df + 0.5) / (df + 0.5))))
+            found = list(shard.search(texts, k))
+        return pa.table({"query_id": pa.array(np.repeat(query, [len(f[0]) for f in found]) if found else [], pa.int64()),
                          "doc_id": pa.array(np.concatenate([f[0] for f in found]) if found else [], pa.int64()),
                          "score": pa.array(np.concatenate([f[1] for f in found]) if found else [], pa.float64())})
 
-    best = shards.groupBy("shard").cogroup(routed.groupBy("home")).applyInArrow(find, "query_id long, doc_id long, score double")
+    best = cells.groupBy("shard", "part").cogroup(routed.groupBy("home", "part")).applyInArrow(find, "query_id long, doc_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

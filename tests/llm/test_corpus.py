@@ -171,6 +171,21 @@ def test_search_equals_scoring_every_document(documents, nothing):
     assert bm25_search.search(nothing, nothing).count() == 0
 
 
+def test_search_uses_every_term_of_a_long_query(spark):
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"t{int(x)}" for x in rng.zipf(1.3, 150) % 500) for _ in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    counts = [collections.Counter(t.split()) for t in texts]
+    df, mean = collections.Counter(w for c in counts for w in c), sum(map(len, map(str.split, texts))) / len(texts)
+    idf = {w: np.log(1 + (len(texts) - d + 0.5) / (d + 0.5)) for w, d in df.items()}
+    want = {}
+    for q in range(0, 300, 20):
+        scores = [sum(idf[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * c.total() / mean)) for w in counts[q] if w in c) for c in counts]
+        want[q] = sorted(range(300), key=lambda d: (-round(scores[d], 9), d))[:10]
+    found = bm25_search.search(table, table.where("doc_id % 20 = 0")).orderBy("query_id", "rank").collect()
+    assert {q: [r.doc_id for r in found if r.query_id == q] for q in want} == want
+
+
 def test_quality_network_learns_a_pattern():
     rng = np.random.default_rng(3)
     word = lambda: "".join(rng.choice(list("abcdefgh"), 5))
