@@ -4,7 +4,7 @@ A document may belong to several sources. Documents with the same set of sources
 only one row per pattern (its number of words) reaches the planning step. There a min-cost flow routes
 the patterns' words to the sources' targets. Each further repetition of a pattern costs more than the
 one before, so fresh text is used first and repetitions are spread. Documents are then chosen on the
-cluster in an order that depends on a seed only.
+cluster in an order that depends on a seed only: each one that still fits is taken, until none fits.
 """
 
 from __future__ import annotations
@@ -12,13 +12,18 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinloom.llm.words import WORD
 from kinloom.session import written
 
-BUCKETS = 4096
+# Documents are summed by the first 12 bits of their place in the order; so many are then looked at one by one.
+SHIFT, NEAR = 52, 4096
+_LAST = (1 << 63) - 1
+_RULES = "array<struct<turn: bigint, size: bigint, row: bigint, most: bigint>>"
 
 
 def word_count(text: str | Column) -> Column:
@@ -86,6 +91,61 @@ def route(patterns: Mapping[tuple, int], targets: Mapping[str | None, float], mo
         need[at] -= room
 
 
+def fill(sizes: np.ndarray, gap: int) -> tuple[list[tuple[int, int]], int]:
+    """Take in order each size that still fits into ``gap``: ([(last place, largest size taken up to there)], gap left)."""
+    rules, at = [], 0
+    while len(fit := at + np.flatnonzero(sizes[at:] <= gap)):
+        total = np.cumsum(sizes[fit])
+        n = int(np.searchsorted(total, gap, side="right")) - 1
+        at = int(fit[n]) + 1
+        rules.append((at - 1, gap))
+        gap -= int(total[n])
+    return rules, gap
+
+
+def _choose(rows: DataFrame, wanted: Mapping[str, int]) -> dict[str, list[tuple]]:
+    """Rules (turn, size, row, most) by pattern: documents up to that place are taken if they have ``most`` words or fewer.
+
+    Documents are taken in order of (turn, size, row) while they fit into the pattern's wanted words; longer ones are passed over.
+    """
+    spark, rules = rows.sparkSession, {p: [] for p in wanted}
+    state = [(p, n, -(1 << 63 - SHIFT)) for p, n in wanted.items() if n > 0]
+    rows = rows.select("pattern", "turn", "size", "row", F.shiftright("turn", SHIFT).alias("bucket")).where("size > 0")
+    ahead = Window.partitionBy("pattern").orderBy("bucket")
+
+    def near(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("turn", "ascending"), ("size", "ascending"), ("row", "ascending")])
+        found, left = fill(table.column("size").to_numpy(), table.column("gap")[0].as_py())
+        places = table.take(pa.array([at for at, _ in found], pa.int64())).select(["pattern", "turn", "size", "row"])
+        return places.append_column("most", pa.array([most for _, most in found], pa.int64())).append_column(
+            "left", pa.array([left] * len(found), pa.int64()))
+
+    while state:
+        # One row per pattern, as in the plan.
+        open_ = F.broadcast(spark.createDataFrame(state, "pattern string, gap long, first long"))
+        sums = (rows.join(open_, "pattern").where("size <= gap and bucket >= first").groupBy("pattern", "gap", "bucket")
+                .agg(F.sum("size").alias("words"), F.count("*").alias("n"))
+                .withColumn("total", F.sum("words").over(ahead)).withColumn("over", F.col("total") > F.col("gap"))
+                .withColumn("seen", F.sum(F.when(F.col("over"), F.col("n")).otherwise(0)).over(ahead) - F.col("n")))
+        spans, state = [], []
+        for r in sums.groupBy("pattern", "gap").agg(
+                F.max(F.when(~F.col("over"), F.col("total"))).alias("before"), F.min(F.when(F.col("over"), F.col("bucket"))).alias("first"),
+                F.max(F.when(F.col("over") & (F.col("seen") < NEAR), F.col("bucket"))).alias("last")).collect():
+            if r.before:
+                rules[r.pattern].append((_LAST if r.first is None else (r.first << SHIFT) - 1, _LAST, _LAST, r.gap))
+            if r.first is not None:
+                spans.append((r.pattern, r.gap - (r.before or 0), r.first, r.last))
+        if spans:
+            within = F.broadcast(spark.createDataFrame(spans, "pattern string, gap long, first long, last long"))
+            left = {p: gap for p, gap, *_ in spans}
+            for r in (rows.join(within, "pattern").where("size <= gap and bucket between first and last").select("pattern", "turn", "size", "row", "gap")
+                      .groupBy("pattern").applyInArrow(near, "pattern string, turn long, size long, row long, most long, left long").collect()):
+                rules[r.pattern].append((r.turn, r["size"], r.row, r.most))
+                left[r.pattern] = r.left
+            state = [(p, left[p], last + 1) for p, _, _, last in spans if left[p] > 0]
+    return rules
+
+
 def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None = None, id_column: str = "doc_id",
                 text_column: str = "text", sources: str | Column = "source", seed: int = 0, most: int = 3) -> DataFrame:
     """(id, size, sources, source_size, target, taken) for each row of ``documents``.
@@ -94,7 +154,8 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
     array without elements counts as the NULL source. Without ``weights``, sources weigh 1, 2, 3,
     repeating, by code point. ``taken`` is the number of words that the mix takes from the document,
     whole copies only and ``most`` copies at most; texts without words give 0. ``source_size``
-    and ``target`` are those of the document's first source. Equal input and seed give equal output.
+    and ``target`` are those of the document's first source. No document that is left out would still fit
+    into the words its sources lack. Equal input and seed give equal output.
     """
     where = F.col(sources) if isinstance(sources, str) else sources
     kind = documents.select(where.alias("s")).schema["s"].dataType.typeName()
@@ -102,7 +163,7 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
     where = F.when(F.size(where) > 0, F.sort_array(F.array_distinct(where), asc=True)).otherwise(F.array(F.lit(None).cast("string")))
     rows = written(documents.select(
         F.col(id_column).alias("id"), word_count(text_column).alias("size"), F.to_json(where).alias("pattern"),
-        F.xxhash64(F.col(id_column), F.lit(seed)).alias("turn")), "sizes")
+        F.xxhash64(F.col(id_column), F.lit(seed)).alias("turn"), F.monotonically_increasing_id().alias("row")), "sizes")
 
     patterns = {tuple(json.loads(r.pattern)): r.size for r in rows.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
     sizes: dict = {}
@@ -114,34 +175,14 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
     targets = capped_targets(sizes, weights, most)
     flow = route(patterns, targets, most)
     first = {p: min(p, key=lambda s: (s is None, s or "")) for p in patterns}
-    plan = [(json.dumps(list(p), ensure_ascii=False, separators=(",", ":")), sizes[first[p]], float(targets[first[p]]),
-             *divmod(sum(flow[p].values()), max(1, patterns[p]))) for p in patterns]
-    spark = documents.sparkSession
+    names = {p: json.dumps(list(p), ensure_ascii=False, separators=(",", ":")) for p in patterns}
+    share = {p: divmod(sum(flow[p].values()), max(1, patterns[p])) for p in patterns}
+    rules = _choose(rows, {names[p]: more for p, (_, more) in share.items()})
+    plan = [(names[p], sizes[first[p]], float(targets[first[p]]), share[p][0], rules[names[p]]) for p in patterns]
     # One row per pattern, which the driver holds already, so sending it to every task is safe.
-    plan = F.broadcast(spark.createDataFrame(plan, "pattern string, source_size long, target double, copies long, more long"))
-
-    spread = rows.join(plan, "pattern").withColumn("bucket", F.shiftright("turn", 52))
-    by_bucket = written(spread.groupBy("pattern", "bucket", "more").agg(F.sum("size").alias("words")).withColumn(
-        "before", F.sum("words").over(Window.partitionBy("pattern").orderBy("bucket")) - F.col("words")), "buckets")
-    edge = by_bucket.where("before <= more and before + words > more").select("pattern", "bucket", F.lit(True).alias("split"), "before")
-    marked = spread.join(F.broadcast(edge.withColumnRenamed("bucket", "last")), "pattern", "left")
-    inside = Window.partitionBy("pattern").orderBy("turn", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    split = marked.where("bucket = last").withColumn("extra", (F.col("before") + F.sum("size").over(inside)) <= F.col("more"))
-    whole = marked.where("last is null or bucket <> last").withColumn("extra", F.coalesce(F.col("bucket") < F.col("last"), F.lit(False)))
-    chosen = written(split.unionByName(whole).drop("split", "last", "before", "bucket"), "chosen")
-
-    # The last gap of a pattern is closed by the documents that fit it best.
-    added = []
-    for _ in range(3):
-        gap = chosen.groupBy("pattern", "more").agg(F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0)).alias("got"))
-        gap = gap.select("pattern", (F.col("more") - F.col("got")).alias("gap"))
-        best = (chosen.where("not extra and size > 0").join(F.broadcast(gap), "pattern").where("size <= gap")
-                .groupBy("pattern").agg(F.max(F.struct("size", "turn", "id")).alias("b")).select("pattern", "b.*", F.lit(True).alias("fit")))
-        found = best.collect()
-        if not found:
-            break
-        added += found
-        best = F.broadcast(spark.createDataFrame(found, best.schema))
-        chosen = chosen.join(best, ["pattern", "size", "turn", "id"], "left").withColumn("extra", F.col("extra") | F.col("fit").isNotNull()).drop("fit")
-    return chosen.select(F.col("id").alias(id_column), "size", F.col("pattern").alias("sources"), "source_size", "target",
-                         (F.col("size") * (F.col("copies") + F.col("extra").cast("long"))).alias("taken"))
+    plan = F.broadcast(documents.sparkSession.createDataFrame(plan, f"pattern string, source_size long, target double, copies long, rules {_RULES}"))
+    place = F.struct("turn", "size", "row")
+    extra = F.exists("rules", lambda r: (place <= F.struct(r.turn, r["size"], r.row)) & (F.col("size") <= r.most))
+    return rows.join(plan, "pattern").select(
+        F.col("id").alias(id_column), "size", F.col("pattern").alias("sources"), "source_size", "target",
+        (F.col("size") * (F.col("copies") + extra.cast("long"))).alias("taken"))

@@ -111,6 +111,18 @@ def test_mix_meets_targets_and_flow_shares_overlapping_sources(documents, nothin
     assert source_mix.mix_sources(nothing).count() == 0
 
 
+def test_mix_passes_over_documents_that_are_too_long(spark):
+    sizes = [3000] * 3 + [5 + i % 40 for i in range(400)]
+    table = spark.createDataFrame([(i, "w " * n, "a" if i < 403 else "b") for i, n in enumerate(sizes + [50] * 400)], "doc_id long, text string, source string")
+    for seed in range(4):
+        rows = source_mix.mix_sources(table, {"a": 1, "b": 4}, seed=seed).collect()
+        for source in ("a", "b"):
+            of = [r for r in rows if r.sources == f'["{source}"]']
+            gap = of[0].target - sum(r.taken for r in of)
+            least = min(r.taken // r["size"] for r in of)
+            assert -1 < gap < min(r["size"] for r in of if r.taken == least * r["size"])
+
+
 def test_text_statistics_equal_brute_force(documents, nothing):
     want = {}
     for i, text, *_ in _rows():
