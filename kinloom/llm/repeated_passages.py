@@ -1,10 +1,14 @@
 """Remove passages that an earlier document, or an earlier part of the same one, already has.
 
-A text is cut into units: lines, and sentences within lines, because copied passages often lose
-their line breaks or start in the middle of a line. Units are compared by a hash of their words, so
-letter case (A-Z) and white space do not matter. Of all units with one hash, the one in the lowest
-document id, and there the first, is kept. Later ones are removed where neighbouring repeated units
-add up to a passage of ``min_words`` words; short phrases that many documents share stay.
+Two kinds of repetition count. Whole units, that is lines and sentences within lines, are repeated if an
+earlier unit has the same words. And every window of ``min_words`` words is repeated if it stands earlier
+anywhere, also from the middle of one sentence to the middle of another. Both are compared by a hash of their
+words, so letter case (A-Z) and white space do not matter, and the occurrence in the lowest document id, and
+there the first, is kept. Later ones are removed where neighbouring repeated words add up to a passage of
+``min_words`` words; short phrases that many documents share stay.
+
+Windows are not all compared. The least hash among a window's short word sequences is the same wherever the
+window stands, so only windows whose least sequence occurs more than once can be repeated.
 """
 
 from __future__ import annotations
@@ -20,13 +24,13 @@ from pyspark.sql import types as T
 from kinloom.llm.words import _BASE, LOWER, hash_words, mix
 from kinloom.session import written
 
-_FLAGS = "_repeated_units"
+_FLAGS = "_repeated_places"
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
-def units(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(byte position of the first word, number of words, hash) of each unit of a text, in order."""
-    starts, hashes = hash_words(text.translate(LOWER))
+def units(text: bytes, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, number of words, hash) of each unit of a text, in order, from its words' positions and hashes."""
     if not len(starts):
         return starts, starts, hashes
     data = np.frombuffer(text + b"\n", np.uint8)
@@ -37,28 +41,79 @@ def units(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     length = np.diff(first, append=len(starts))
     power = np.cumprod(np.full(length.max(), _BASE))
     inside = np.arange(len(starts)) - np.repeat(first, length)
-    return starts[first], length, mix(np.add.reduceat(hashes * power[inside], first))
+    return first, length, mix(np.add.reduceat(hashes * power[inside], first))
 
 
-def _runs(flagged: np.ndarray, length: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """[from, to) of each run of flagged units that has ``min_words`` words at least."""
-    edges = np.flatnonzero(np.diff(flagged.astype(np.int8), prepend=0, append=0))
-    total = np.concatenate([[0], np.cumsum(length)])
-    return [(a, b) for a, b in edges.reshape(-1, 2).tolist() if total[b] - total[a] >= min_words]
+def _sequences(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` words from each word on."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * np.cumprod(np.full(len(hashes), _BASE)))])
+    return mix((total[width:] - total[:-width]) * np.cumprod(np.full(len(hashes) - width + 1, _INVERSE)))
 
 
-def _unit_rows(documents: DataFrame) -> DataFrame:
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """Least of the ``width`` values from each value on."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values, span = np.minimum(values[:-step], values[step:]), span + step
+    return values
+
+
+def _window_marks(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of each short sequence, least of them in each window of ``min_words`` words)."""
+    if len(hashes) < min_words:
+        return hashes[:0], hashes[:0]
+    short = max(1, min_words // 3)
+    values = _sequences(hashes, short)
+    return values, _least(values, min_words - short + 1)
+
+
+def _rows(ids: np.ndarray, places: list[np.ndarray], hashes: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, [len(x) for x in places])), pa.array(np.concatenate(places).astype(np.int32)),
+                                       pa.array(np.concatenate(hashes).view(np.int64))], ["id", "place", "hash"])
+
+
+def _unit_rows(documents: DataFrame, min_words: int) -> DataFrame:
+    """Units by number, and the least sequences of all windows at places below 0."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, found = [], []
+            for text in batch.column(1).cast(pa.binary()).to_pylist():
+                starts, words = hash_words(text.translate(LOWER))
+                hashes = units(text, starts, words)[2]
+                values, least = _window_marks(words, min_words)
+                marks = np.zeros(0, np.int64)
+                if len(least):
+                    width = len(values) - len(least) + 1
+                    marks = np.flatnonzero(~_least(~np.pad(least, width - 1), width) == values)
+                places.append(np.concatenate([np.arange(len(hashes)), -1 - marks]))
+                found.append(np.concatenate([hashes, values[marks]]))
+            if places:
+                yield _rows(batch.column(0).to_numpy(), places, found)
+
+    return documents.mapInArrow(run, "id long, place int, hash long")
+
+
+def _window_rows(marked: DataFrame, min_words: int) -> DataFrame:
+    """Each window whose least sequence is among the document's marks, at -1 - its first word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [units(t) for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            size = [len(u[0]) for u in found]
-            if sum(size):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(batch.column(0).to_numpy(), size)),
-                     pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in size])),
-                     pa.array(np.concatenate([u[2] for u in found]).view(np.int64))], ["id", "unit", "hash"])
+            places, found = [], []
+            for text, marks in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2), strict=True):
+                words = hash_words(text.translate(LOWER))[1]
+                at = np.flatnonzero(np.isin(_window_marks(words, min_words)[1], marks.values.to_numpy().view(np.uint64)))
+                places.append(-1 - at)
+                found.append(_sequences(words, min_words)[at] if len(at) else words[:0])
+            if places:
+                yield _rows(batch.column(0).to_numpy(), places, found)
+
+    return marked.mapInArrow(run, "id long, place int, hash long")
+
 
-    return documents.mapInArrow(run, "id long, unit int, hash long")
+def _repeated(rows: DataFrame, label: str) -> DataFrame:
+    """(hash, first) of the hashes that occur more than once; places count by their distance from the text's start."""
+    place = F.struct("id", F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place")).alias("at"))
+    return written(rows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first"), label)
 
 
 def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -72,11 +127,13 @@ def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text
     documents = documents.drop("removed", "removed_words")
     source = documents.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    rows = written(_unit_rows(source), "units")
-    first = written(rows.groupBy("hash").agg(F.min(F.struct("id", "unit")).alias("first"), F.count("*").alias("n"))
-                    .where("n > 1").select("hash", "first"), "first-units")
-    later = (rows.join(first, "hash").where("struct(id, unit) > first").groupBy("id")
-             .agg(F.sort_array(F.collect_set("unit")).alias(_FLAGS)))
+    rows = written(_unit_rows(source, min_words), "units")
+    both = rows.join(_repeated(rows, "first-units"), "hash")
+    marks = both.where("place < 0").groupBy("id").agg(F.collect_set("hash").alias("marks"))
+    windows = written(_window_rows(source.join(marks, "id"), min_words), "windows")
+    again = windows.join(_repeated(windows, "first-windows"), "hash").where("struct(id, -1 - place) > first")
+    later = (both.where("place >= 0 and struct(id, place) > first").select("id", "place").unionByName(again.select("id", "place"))
+             .groupBy("id").agg(F.collect_set("place").alias(_FLAGS)))
     joined = documents.join(later.withColumnRenamed("id", "_repeated_id"),
                             F.col(id_column).cast("long") == F.col("_repeated_id"), "left").drop("_repeated_id")
     names = documents.columns
@@ -89,16 +146,20 @@ def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text
                 spans, gone, kept, last = [], 0, [], 0
                 if flags and texts[i]:
                     text = texts[i]
-                    starts, length, _ = units(text)
+                    starts, hashes = hash_words(text.translate(LOWER))
+                    first, length, _ = units(text, starts, hashes)
+                    flags, change = np.array(flags), np.zeros(len(starts) + 1, np.int64)
+                    whole, window = flags[flags >= 0], -1 - flags[flags < 0]
+                    np.add.at(change, np.concatenate([first[whole], window]), 1)
+                    np.add.at(change, np.concatenate([first[whole] + length[whole], window + min_words]), -1)
                     starts = np.append(starts, len(text))
-                    flagged = np.zeros(len(length), bool)
-                    flagged[flags] = True
-                    for a, b in _runs(flagged, length, min_words):
+                    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False)).reshape(-1, 2)
+                    for a, b in edges[edges[:, 1] - edges[:, 0] >= min_words].tolist():
                         start, end = int(starts[a]), int(starts[b])
                         kept.append(text[last:start])
                         begin = len(text[:start].decode())
                         spans.append({"start": begin, "end": begin + len(text[start:end].decode())})
-                        gone, last = gone + int(length[a:b].sum()), end
+                        gone, last = gone + b - a, end
                     texts[i] = b"".join([*kept, text[last:]])
                 cuts.append(spans)
                 words.append(gone)

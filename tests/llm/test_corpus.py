@@ -100,6 +100,15 @@ def test_repeated_passages_go_from_later_documents_only(documents, nothing):
     assert repeated_passages.drop_repeated_passages(nothing).count() == 0
 
 
+def test_repeated_passages_may_start_and_end_inside_sentences(spark):
+    passage = " ".join(f"p{i}" + "." * (i % 25 == 20) for i in range(45))
+    texts = [f"Some words before {passage} and after.", f"Other text leads to {passage} here.", f"Too short: {passage[:80]} again."]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in repeated_passages.drop_repeated_passages(table).collect()}
+    assert [rows[i].text for i in range(3)] == [texts[0], "Other text leads to here.", texts[2]]
+    assert [rows[i].removed_words for i in range(3)] == [0, 45, 0]
+
+
 def test_mix_meets_targets_and_flow_shares_overlapping_sources(documents, nothing):
     rows = source_mix.mix_sources(documents).collect()
     assert len(rows) == len(_rows()) and all(r["size"] == len(WORD.findall(t[1] or "")) for r, t in zip(sorted(rows), _rows(), strict=True))
