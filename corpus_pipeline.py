@@ -44,10 +44,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's target number of words; a document taken twice is there twice."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    return (docs.join(written(taken, "taken"), "doc_id")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
+    """Take each source's target number of words; a document taken twice is there twice.
+
+    Copies are counted by row, so documents without an id take part, and those that share one are taken each for itself.
+    """
+    taken = mix_sources(docs, whole=True).where("taken > 0")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int")))).select("document.*")
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

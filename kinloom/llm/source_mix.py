@@ -147,7 +147,7 @@ def _choose(rows: DataFrame, wanted: Mapping[str, int]) -> dict[str, list[tuple]
 
 
 def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None = None, id_column: str = "doc_id",
-                text_column: str = "text", sources: str | Column = "source", seed: int = 0, most: int = 3) -> DataFrame:
+                text_column: str = "text", sources: str | Column = "source", seed: int = 0, most: int = 3, whole: bool = False) -> DataFrame:
     """(id, size, sources, source_size, target, taken) for each row of ``documents``.
 
     ``sources`` is one source or an array of sources; NULL is a source of its own, last in order, and an
@@ -156,6 +156,7 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
     whole copies only and ``most`` copies at most; texts without words give 0. ``source_size``
     and ``target`` are those of the document's first source. No document that is left out would still fit
     into the words its sources lack. Equal input and seed give equal output.
+    With ``whole``, the input row comes along in the column ``document``, also where ids are NULL or repeated.
     """
     where = F.col(sources) if isinstance(sources, str) else sources
     kind = documents.select(where.alias("s")).schema["s"].dataType.typeName()
@@ -163,7 +164,8 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
     where = F.when(F.size(where) > 0, F.sort_array(F.array_distinct(where), asc=True)).otherwise(F.array(F.lit(None).cast("string")))
     rows = written(documents.select(
         F.col(id_column).alias("id"), word_count(text_column).alias("size"), F.to_json(where).alias("pattern"),
-        F.xxhash64(F.col(id_column), F.lit(seed)).alias("turn"), F.monotonically_increasing_id().alias("row")), "sizes")
+        F.xxhash64(F.col(id_column), F.lit(seed)).alias("turn"), F.monotonically_increasing_id().alias("row"),
+        *([F.struct("*").alias("document")] if whole else [])), "sizes")
 
     patterns = {tuple(json.loads(r.pattern)): r.size for r in rows.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
     sizes: dict = {}
@@ -185,4 +187,4 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
     extra = F.exists("rules", lambda r: (place <= F.struct(r.turn, r["size"], r.row)) & (F.col("size") <= r.most))
     return rows.join(plan, "pattern").select(
         F.col("id").alias(id_column), "size", F.col("pattern").alias("sources"), "source_size", "target",
-        (F.col("size") * (F.col("copies") + extra.cast("long"))).alias("taken"))
+        (F.col("size") * (F.col("copies") + extra.cast("long"))).alias("taken"), *(["document"] if whole else []))

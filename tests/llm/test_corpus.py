@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kinloom.llm import (bm25_search, byte_pair_tokens, near_duplicates, quality_model, repeated_passages, source_mix, text_outliers,
                          token_files, tree_shards, web_archive)
 from kinloom.llm.near_duplicates import _link_parts
@@ -132,6 +133,15 @@ def test_mix_passes_over_documents_that_are_too_long(spark):
             assert -1 < gap < min(r["size"] for r in of if r.taken == least * r["size"])
 
 
+def test_mixed_documents_keep_rows_with_missing_and_repeated_ids(spark):
+    rows = [(None if i % 4 == 0 else i % 7, "w " * (10 + i), "ab"[i % 2]) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = collections.Counter({r["size"]: r.taken // r["size"] for r in source_mix.mix_sources(table).collect()})
+    found = corpus_pipeline.mix(spark, table, "").collect()
+    assert collections.Counter(len(r.text.split()) for r in found) == +want
+    assert {tuple(r) for r in found} <= set(rows) and any(r.doc_id is None for r in found)
+
+
 def test_text_statistics_equal_brute_force(documents, nothing):
     want = {}
     for i, text, *_ in _rows():
