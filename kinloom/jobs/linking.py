@@ -154,12 +154,6 @@ def _with_current_match(spark, source_dir, run_ts, tenants, scope) -> DataFrame:
                    .withColumn("contact_lead_match", F.coalesce("contact_lead_match", F.lit(False))))
 
 
-def carry_forward_lead(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:
-    """Every contact paired with each live lead of its business that ever matched (as the model
-    is written); size is contacts x such leads per tenant."""
-    return _with_current_match(spark, source_dir, run_ts, tenants, "pair")
-
-
 def carry_forward_pair(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:
     """Pairs that themselves matched in some history version, contact and lead still present."""
     return _with_current_match(spark, source_dir, run_ts, tenants, "pair")
