@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pyarrow.fs as pafs
+from pyspark.sql import SparkSession
 
 
 def open_store(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -21,3 +22,8 @@ def make_folder(uri: str) -> str:
 def read_range(store: pafs.FileSystem, path: str, start: int, length: int) -> bytes:
     with store.open_input_file(path) as source:
         return source.read_at(length, start)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """A small file, such as a tokenizer's model, by any path Spark can read."""
+    return bytes(spark.read.format("binaryFile").load(path if ":" in path else f"file://{path}").first().content)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinloom.llm import bm25_search, byte_pair_tokens, near_duplicates, quality_model, repeated_passages, source_mix
-from kinloom.llm import text_outliers, token_files, tree_shards, web_archive
+from kinloom.llm import bm25_search, byte_pair_tokens, curve_search, near_duplicates, quality_model, repeated_passages, source_mix
+from kinloom.llm import text_outliers, token_alignment, token_files, tree_shards, web_archive, whitening
+from kinloom.llm.files import read_file
 from kinloom.llm.tables import read
+from kinloom.llm.vectors import usable_vectors
 from kinloom.session import scratch_path
 
 
@@ -92,3 +95,29 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches, by BM25 over all documents, for every document whose id is divisible by 20."""
     documents = read(spark, folder, "documents")
     return bm25_search.search(documents, documents.where("doc_id % 20 = 0"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """Every embedding on the principal axes of all embeddings, scaled to unit variance, one row per axis.
+
+    Entries are rounded down to 64ths and shifted above zero first, so that sums are exact in whole numbers.
+    """
+    whole = F.transform("vector", lambda c: F.floor(c.cast("double") * 64).cast("long") + 1_000_000)
+    found = whitening.whiten(usable_vectors(read(spark, folder, "embeddings")).withColumn("vector", whole), components)
+    return found.select("*", F.posexplode("whitened").alias("_axis", "_value")).select(
+        F.col("id").alias("vec_id"), (F.col("_axis") + 1).alias("component"), "n", "deviation", F.col("_value").alias("whitened"),
+        F.get("explained", "_axis").alias("explained"), "identity_error")
+
+
+def token_links(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary correspond in every document."""
+    path = vocabularies or os.environ["TOKENIZER_DIR"]
+    first = token_alignment.byte_level_tokens(read_file(spark, os.path.join(path, "byte_bpe_50k.json")))
+    digest = lambda groups: hashlib.sha256(groups).hexdigest()
+    return token_alignment.align_tokenizers(read(spark, folder, "documents"), first, read_file(spark, os.path.join(path, "piece_bpe_32k.model")),
+                                            groups_as=digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings found for every embedding whose id is divisible by 100."""
+    return curve_search.nearest(usable_vectors(read(spark, folder, "embeddings")), "id % 100 = 0")
