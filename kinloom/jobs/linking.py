@@ -11,7 +11,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinloom.operators.linkage import rank_within
+from kinloom.operators.linkage import one_to_one, rank_within
 from kinloom.plans import contact_leads as cl
 from kinloom.sources.files import read_source
 
@@ -100,8 +100,7 @@ def first_match(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:
 def lead_contact_rank(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:
     """Each linked pair ranked among its lead's contacts by first invoice date (NULLs last)."""
     i = load_inputs(spark, source_dir, run_ts, tenants)
-    pairs = cl.link_pairs(i.contacts, i.leads).join(
-        i.contacts.select("business_id", "contact_id", "first_invoice_date"), ["business_id", "contact_id"])
+    pairs = cl.link_pairs(i.contacts, i.leads, left_payload=["first_invoice_date"])
     ranked = rank_within(pairs, ["business_id", "lead_id"],
                          [F.col("first_invoice_date").asc_nulls_last(), F.col("contact_id").asc()],
                          "contact_first_invoice_order")
@@ -117,6 +116,16 @@ def contact_lead_rank(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFra
         "business_id", "contact_id", "lead_id", "lead_created_at", "lead_order")
 
 
+def one_to_one_attribution(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:
+    """Each lead credited to at most one contact and each contact to at most one lead.
+
+    A lead goes to its contact with the earliest first invoice, a contact keeps the earliest of the leads that went to it.
+    """
+    i = load_inputs(spark, source_dir, run_ts, tenants)
+    pairs = cl.link_pairs(i.contacts, i.leads, left_payload=["first_invoice_date"], right_payload=["lead_created_at"])
+    return one_to_one(pairs, ["business_id"], "contact_id", "lead_id", "first_invoice_date", "lead_created_at")
+
+
 def surrogate_keys(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:
     """Row keys of every linked pair and of every contact's placeholder."""
     from kinloom.functions.text import surrogate_key

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinloom.functions.text import non_empty, suffixes
+from kinloom.session import written
 
 _KIND = "_kind"
 _KEY = "_key"
@@ -169,8 +170,9 @@ def join_split(left: DataFrame, right: DataFrame, on: Sequence[str], tile: int =
     """
     on, spark = list(on), left.sparkSession
     code = F.xxhash64(*on).alias("_code")
-    n, m = (side.groupBy(code).agg(F.count("*").alias(name)) for side, name in ((left, "_n"), (right, "_m")))
-    heavy = (n.join(m, "_code").where(F.col("_n").cast("double") * F.col("_m") > tile * tile)
+    both = left.select(code, F.lit(1).alias("_is_left")).unionByName(right.select(code, F.lit(0).alias("_is_left")))
+    counts = both.groupBy("_code").agg(F.sum("_is_left").alias("_n"), F.count("*").alias("_all")).withColumn("_m", F.col("_all") - F.col("_n"))
+    heavy = (counts.where(F.col("_n").cast("double") * F.col("_m") > tile * tile)
              .select("_code", *(F.ceil(F.col(c) / tile).cast("int").alias(c) for c in ("_n", "_m"))).collect())
     if not heavy:
         return left.join(right, on)
@@ -190,19 +192,20 @@ def join_split(left: DataFrame, right: DataFrame, on: Sequence[str], tile: int =
 
 def link(left: DataFrame, right: DataFrame, rules, by: Sequence[str] = ("business_id",),
          left_id: str = "contact_id", right_id: str = "lead_id",
-         right_payload: Sequence[str] = (), tile: int = TILE) -> DataFrame:
+         right_payload: Sequence[str] = (), left_payload: Sequence[str] = (), tile: int = TILE) -> DataFrame:
     """Pairs (by..., left_id, right_id) satisfying at least one rule, one boolean per rule.
 
-    Flags are TRUE when their rule holds and FALSE otherwise, never NULL. ``right_payload``
-    columns (constant per right record) are carried to the output without another join.
-    Rows of different ``by`` values never pair. Keys are counted when this is called, see ``join_split``.
+    Flags are TRUE when their rule holds and FALSE otherwise, never NULL. ``left_payload`` and ``right_payload``
+    columns (constant per record) are carried to the output without another join.
+    Rows of different ``by`` values never pair. Keys are counted when this is called, see ``join_split``; they are
+    not stored, because they hold contact details.
     """
     by = list(by)
-    lk = explode_keys(left, by, left_id, rules, "left")
+    lk = explode_keys(left, by, left_id, rules, "left", left_payload)
     rk = explode_keys(right, by, right_id, rules, "right", right_payload)
     joined = join_split(lk, rk, [*by, _KIND, _KEY], tile)
     aggs = [F.bool_or(F.col(_KIND).isin(rule.kinds())).alias(rule.name) for rule in rules]
-    aggs += [F.any_value(c).alias(c) for c in right_payload]
+    aggs += [F.any_value(c).alias(c) for c in (*left_payload, *right_payload)]
     return joined.groupBy(*by, left_id, right_id).agg(*aggs)
 
 
@@ -249,8 +252,33 @@ def first_by(pairs: DataFrame, per: Sequence[str], order: Sequence[str], pick: s
                  .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
+def one_to_one(pairs: DataFrame, by: Sequence[str], left: str, right: str, left_order: str, right_order: str) -> DataFrame:
+    """At most one row per ``left`` and per ``right`` record of each ``by`` value.
+
+    Every right record goes to its left record with the smallest ``left_order`` (NULLs last, then the smaller id). Of those
+    that went to it, a left record keeps the one with the smallest ``right_order``, by the same rule. ``right_order`` must be
+    constant per right record. Both steps are grouped minima, so no large group is held by one task.
+    """
+    def smallest(order: str, key: str, *more: str) -> Column:
+        return F.min(F.struct(F.col(order).isNull().alias("_late"), order, key, *more)).alias("_best")
+
+    given = pairs.groupBy(*by, right).agg(smallest(left_order, left), F.any_value(right_order).alias(right_order))
+    given = given.select(*by, right, right_order, f"_best.{left}", f"_best.{left_order}")
+    return (given.groupBy(*by, left).agg(smallest(right_order, right, left_order))
+            .select(*by, left, f"_best.{right}", f"_best.{left_order}", f"_best.{right_order}"))
+
+
 def rank_within(df: DataFrame, per: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """1-based row_number within each ``per`` group for the given ordering (ties must be broken
-    by the caller's order list)."""
-    w = Window.partitionBy(*per).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+    """1-based position of each row within its ``per`` group; the caller's ``order`` must break ties.
+
+    Rows are range-partitioned by group and order and written, so a large group is a run of consecutive slices.
+    Each slice is ranked on its own, and the numbers of rows in the slices before it are added.
+    """
+    per = list(per)
+    sliced = written(df.repartitionByRange(*per, *order).withColumn("_slice", F.spark_partition_id()), "slices")
+    earlier = Window.partitionBy(*per).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = (sliced.groupBy(*per, "_slice").agg(F.count("*").alias("_rows"))
+              .select(*per, "_slice", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
+    inside = F.row_number().over(Window.partitionBy(*per, "_slice").orderBy(*order))
+    return (sliced.withColumn(name, inside).join(before, [*per, "_slice"])
+            .withColumn(name, (F.col(name) + F.col("_before")).cast("int")).select(*df.columns, name))

@@ -122,12 +122,12 @@ def _lead_side(leads: DataFrame) -> DataFrame:
 
 
 def link_pairs(contacts: DataFrame, leads: DataFrame, rules=None,
-               right_payload: Sequence[str] = ()) -> DataFrame:
+               right_payload: Sequence[str] = (), left_payload: Sequence[str] = ()) -> DataFrame:
     """Contact-lead pairs of one business satisfying any rule, one FALSE/TRUE flag per rule."""
     rules = rules or RULES
     pairs = link(contacts, _lead_side(leads), rules, by=["business_id"], left_id="contact_id",
-                 right_id="lead_id", right_payload=right_payload)
-    return pairs.select("business_id", "contact_id", "lead_id", *right_payload, *[r.name for r in rules])
+                 right_id="lead_id", right_payload=right_payload, left_payload=left_payload)
+    return pairs.select("business_id", "contact_id", "lead_id", *left_payload, *right_payload, *[r.name for r in rules])
 
 
 def match_rule(contacts: DataFrame, leads: DataFrame, flag: str) -> DataFrame:
