@@ -53,7 +53,7 @@ def _fresh_root(spark, label: str, store_root: str | None) -> str:
 
 def _merge_parts(spark, source_dir, run_ts, tenants):
     hist = read_history(spark, source_dir)
-    snap = R.snapshot_for(sources(spark, source_dir), hist, run_ts, tenants, "pair")
+    snap = R.snapshot_for(sources(spark, source_dir), hist, run_ts, tenants)
     scd2.check_run_time(hist, run_ts)
     return scd2.merge_parts(hist, snap, schemas.KEY, schemas.TRACKED, run_ts, cl.tenant_filter("business_id", tenants))
 
@@ -61,7 +61,7 @@ def _merge_parts(spark, source_dir, run_ts, tenants):
 def scd2_merge(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:
     """The stored history with the snapshot at ``run_ts`` folded in."""
     hist = read_history(spark, source_dir)
-    snap = R.snapshot_for(sources(spark, source_dir), hist, run_ts, tenants, "pair")
+    snap = R.snapshot_for(sources(spark, source_dir), hist, run_ts, tenants)
     return R.merge_snapshot(hist, snap, run_ts, tenants)
 
 
@@ -195,38 +195,46 @@ def tenant_views(spark, source_dir, prefix: str = "contact_lead_history") -> Dat
     path = _history_path(source_dir)
     for t in tenants:
         create_view(spark, R.tenant_view_name(t, prefix), _typed_history_sql(path, f"business_id = '{t}'"))
-    return hist.groupBy("business_id").agg(F.count(F.lit(1)).alias("rows"))
+    counted = " UNION ALL ".join(f"SELECT '{t}' AS business_id, count(*) AS rows FROM {R.tenant_view_name(t, prefix)}" for t in tenants)
+    return spark.sql(counted or "SELECT '' AS business_id, 0L AS rows WHERE false")
 
 
 # ----------------------------------------------------------------------------- refresh jobs
 
-def _refresh(spark, source_dir, run_ts, tenants, scope, store_root, history=None) -> DataFrame:
+def _refresh(spark, source_dir, run_ts, tenants, store_root, history=None) -> DataFrame:
     store = HistoryStore(spark, _fresh_root(spark, "contact_lead_history", store_root))
-    if history is None:  # the store's own history, once it has one
-        history = store.read_published() if store.published() else read_history(spark, source_dir)
-    result = R.refresh(sources(spark, source_dir), history, store, run_ts, tenants, scope)
-    return result.history
+    if history is None and not store.published():  # later runs continue the store's own history
+        history = read_history(spark, source_dir)
+    return R.refresh(sources(spark, source_dir), history, store, run_ts, tenants).history
 
 
 def published_history(spark, source_dir, start="2024-12-29 13:00:00", end="2024-12-31 13:00:00", tenants=None,
                       store_root: str | None = None, name: str = "modelling.contact_lead_history") -> DataFrame:
-    """What a reader of the history's catalog name gets after daily audited refreshes that build on each other."""
+    """What a reader of the history's catalog name gets after daily audited refreshes that build on each other.
+
+    The name is set up anew on every call, so it outlasts the session. A run that fails its audits is reported in the log
+    and in the store, and readers keep the history of the run before it.
+    """
     create_database(spark, name.split(".")[0])
     store = HistoryStore(spark, _fresh_root(spark, "published", store_root), view=name)
-    R.backfill(sources(spark, source_dir), store, start, end, tenants, audited=True)
+    store.show_published()
+    try:
+        R.backfill(sources(spark, source_dir), store, start, end, tenants, audited=True)
+    except A.AuditFailed as failed:
+        _log.warning("the last run was not published: %s", failed)
     return spark.table(name)
 
 
-def contact_lead_refresh_pair_scope(spark, source_dir, run_ts=RUN_TS, tenants=None, scope: str = "pair",
+def contact_lead_refresh_pair_scope(spark, source_dir, run_ts=RUN_TS, tenants=None,
                                     store_root: str | None = None) -> DataFrame:
     """Daily refresh carrying only pairs that once matched; returns the written history."""
-    return _refresh(spark, source_dir, run_ts, tenants, scope, store_root)
+    return _refresh(spark, source_dir, run_ts, tenants, store_root)
 
 
-def contact_lead_first_load(spark, source_dir, run_ts=RUN_TS, tenants=None, scope: str = "pair",
+def contact_lead_first_load(spark, source_dir, run_ts=RUN_TS, tenants=None,
                             store_root: str | None = None) -> DataFrame:
     """First run on an empty history; returns the written initial history."""
-    return _refresh(spark, source_dir, run_ts, tenants, scope, store_root, history=cl.empty_history(spark))
+    return _refresh(spark, source_dir, run_ts, tenants, store_root, history=cl.empty_history(spark))
 
 
 def default_refresh_tenants(spark, source_dir) -> list[str]:
@@ -237,37 +245,36 @@ def default_refresh_tenants(spark, source_dir) -> list[str]:
     return sorted({big["business_id"], small["business_id"]})
 
 
-def tenant_refresh(spark, source_dir, run_ts=RUN_TS, tenants: Sequence[str] | None = None, scope: str = "pair",
+def tenant_refresh(spark, source_dir, run_ts=RUN_TS, tenants: Sequence[str] | None = None,
                    store_root: str | None = None) -> DataFrame:
     """Refresh only the listed tenants; other tenants' rows come back exactly as stored."""
     tenants = tenants if tenants is not None else default_refresh_tenants(spark, source_dir)
     R.validate_tenants(tenants, required=True)
-    return _refresh(spark, source_dir, run_ts, tenants, scope, store_root)
+    return _refresh(spark, source_dir, run_ts, tenants, store_root)
 
 
 def contact_lead_backfill(spark, source_dir, start="2024-12-01 13:00:00", end="2024-12-31 13:00:00",
-                          tenants=None, scope: str = "pair", store_root: str | None = None) -> DataFrame:
-    """Rebuild the history from ``start`` with one dated snapshot per day; returns the final history."""
+                          tenants=None, store_root: str | None = None) -> DataFrame:
+    """Rebuild the history from ``start`` as one dated snapshot per day would leave it; returns the final history."""
     store = HistoryStore(spark, _fresh_root(spark, "backfill", store_root))
-    version = R.backfill(sources(spark, source_dir), store, start, end, tenants, scope)
+    version = R.backfill_at_once(sources(spark, source_dir), store, start, end, tenants)
     return store.read_version(version) if version else cl.empty_history(spark)
 
 
 def backfill_resume(spark, source_dir, start="2024-12-01 13:00:00", end="2024-12-31 13:00:00",
-                    stop="2024-12-15 13:00:00", tenants=None, scope: str = "pair",
+                    stop="2024-12-15 13:00:00", tenants=None,
                     store_root: str | None = None) -> DataFrame:
     """A backfill that halts after ``stop`` and is restarted from its committed history."""
     root = _fresh_root(spark, "backfill", store_root)
-    R.backfill(sources(spark, source_dir), HistoryStore(spark, root), start, end, tenants, scope, stop_after=stop)
+    R.backfill(sources(spark, source_dir), HistoryStore(spark, root), start, end, tenants, stop_after=stop)
     store = HistoryStore(spark, root)
-    version = R.backfill(sources(spark, source_dir), store, start, end, tenants, scope)
+    version = R.backfill(sources(spark, source_dir), store, start, end, tenants)
     return store.read_version(version) if version else cl.empty_history(spark)
 
 
 def history_restate(spark, source_dir, since="2024-12-15 13:00:00", end="2024-12-31 13:00:00",
-                    tenants=None, scope: str = "pair", store_root: str | None = None) -> DataFrame:
+                    tenants=None, store_root: str | None = None) -> DataFrame:
     """Discard the stored history from ``since`` and rebuild it from dated snapshots."""
     store = HistoryStore(spark, _fresh_root(spark, "restate", store_root))
-    version = R.restate_and_rebuild(sources(spark, source_dir), read_history(spark, source_dir), store,
-                                    since, end, tenants, scope)
+    version = R.restate_and_rebuild(sources(spark, source_dir), read_history(spark, source_dir), store, since, end, tenants)
     return store.read_version(version)

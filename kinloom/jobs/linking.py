@@ -145,18 +145,18 @@ def unmatched_contacts(spark, source_dir, run_ts=RUN_TS, tenants=None, history:
     return cl.unmatched_contacts(i.contacts, i.leads, pairs, hist).select("business_id", "contact_id")
 
 
-def contact_lead_snapshot(spark, source_dir, run_ts=RUN_TS, tenants=None, scope: str = "pair",
+def contact_lead_snapshot(spark, source_dir, run_ts=RUN_TS, tenants=None,
                           history: DataFrame | None = None) -> DataFrame:
     """The 20-column snapshot of one run against the stored history (or ``history``)."""
     i = load_inputs(spark, source_dir, run_ts, tenants)
     hist = history if history is not None else read_source(spark, source_dir, "contact_lead_history")
-    return cl.contact_lead_snapshot(i.contacts, i.leads, hist, scope)
+    return cl.contact_lead_snapshot(i.contacts, i.leads, hist)
 
 
-def _with_current_match(spark, source_dir, run_ts, tenants, scope) -> DataFrame:
+def _with_current_match(spark, source_dir, run_ts, tenants) -> DataFrame:
     i = load_inputs(spark, source_dir, run_ts, tenants)
     hist = read_source(spark, source_dir, "contact_lead_history")
-    carried = cl.carried_pairs(i.contacts, i.leads, hist, scope)
+    carried = cl.carried_pairs(i.contacts, i.leads, hist)
     now = cl.link_pairs(i.contacts, i.leads).select(
         "business_id", "contact_id", "lead_id", F.lit(True).alias("contact_lead_match"))
     return (carried.join(now, ["business_id", "contact_id", "lead_id"], "left")
@@ -165,4 +165,4 @@ def _with_current_match(spark, source_dir, run_ts, tenants, scope) -> DataFrame:
 
 def carry_forward_pair(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:
     """Pairs that themselves matched in some history version, contact and lead still present."""
-    return _with_current_match(spark, source_dir, run_ts, tenants, "pair")
+    return _with_current_match(spark, source_dir, run_ts, tenants)

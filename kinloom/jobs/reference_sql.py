@@ -42,20 +42,14 @@ SNAPSHOT_COLS = ["business_id", "contact_id", "lead_id", "lead_type", "surrogate
 HISTORY_COLS = SNAPSHOT_COLS + ["valid_from", "valid_to"]
 
 
-def _carry(scope: str) -> str:
-    if scope == "lead":
-        return "p.lead_id IN (SELECT lead_id FROM hist_flagged)"
-    return ("EXISTS (SELECT 1 FROM hist_flagged h WHERE h.contact_id = p.contact_id "
-            "AND h.lead_id = p.lead_id)")
+_CARRIED = "EXISTS (SELECT 1 FROM hist_flagged h WHERE h.contact_id = p.contact_id AND h.lead_id = p.lead_id)"
 
 
-def _ctes(tenant_pred: str | None = None, run_ts: str = RUN_TS, history: str = "contact_lead_history",
-          scope: str = "pair") -> str:
+def _ctes(tenant_pred: str | None = None, run_ts: str = RUN_TS, history: str = "contact_lead_history") -> str:
     """The shared WITH-list: eligible invoices, cleaned inputs, all pairs, links, firsts, snapshot.
 
     ``tenant_pred`` is a predicate on ``{col}`` choosing the run's tenants (all when None).
     """
-    carry = _carry(scope)
     pred = tenant_pred or "TRUE"
     return f"""
 tenants AS (SELECT id AS business_id FROM businesses WHERE {pred.format(col='id')}
@@ -110,7 +104,7 @@ snap AS (
          coalesce(f.contact_lead_first_match, false) AS contact_lead_first_match,
          p.contact_email_match, p.contact_phone_match, p.contact_mobile_match, p.contact_name_match
   FROM allpairs p LEFT JOIN fm f ON f.contact_id = p.contact_id AND f.lead_id = p.lead_id
-  WHERE {_ANY_PAIR_FLAG} OR {carry}
+  WHERE {_ANY_PAIR_FLAG} OR {_CARRIED}
   UNION ALL
   SELECT c.business_id, c.contact_id, NULL, NULL, md5(c.business_id || '|' || c.contact_id || '|' || ''),
          c.email, c.phone, c.mobile, c.contact_first_name, c.contact_last_name, c.contact_name,
@@ -179,20 +173,27 @@ UNMATCHED_CONTACTS = _BASE + "\nSELECT business_id, contact_id FROM unmatched"
 SNAPSHOT = _BASE + f"\nSELECT {_SNAP_COLS} FROM snap"
 
 
-def _carried(scope: str) -> str:
-    cond = _carry(scope)
-    return _BASE + f"""
+CARRIED_BY_PAIR = _BASE + f"""
 SELECT p.business_id, p.contact_id, p.lead_id, {_ANY_PAIR_FLAG} AS contact_lead_match
-FROM allpairs p WHERE {cond}"""
+FROM allpairs p WHERE {_CARRIED}"""
 
+ONE_TO_ONE = _BASE + """,
+given AS (SELECT *, row_number() OVER (PARTITION BY business_id, lead_id ORDER BY first_invoice_date NULLS LAST, contact_id) AS n FROM linked),
+kept AS (SELECT *, row_number() OVER (PARTITION BY business_id, contact_id ORDER BY lead_created_at NULLS LAST, lead_id) AS m FROM given WHERE n = 1)
+SELECT business_id, contact_id, lead_id, first_invoice_date, lead_created_at FROM kept WHERE m = 1"""
 
-CARRIED_BY_PAIR = _carried("pair")
+LEADS_BY_MONTH = _BASE + """
+SELECT l.business_id, CAST(date_trunc('month', l.lead_created_at) AS DATE) AS month, count(*) AS leads,
+       count(*) FILTER (EXISTS (SELECT 1 FROM linked p WHERE p.lead_id = l.lead_id)) AS matched_leads,
+       count(*) FILTER (EXISTS (SELECT 1 FROM linked p WHERE p.lead_id = l.lead_id
+                                AND p.first_invoice_date >= CAST(p.lead_created_at AS DATE))) AS invoiced_leads
+FROM cl l GROUP BY ALL"""
 
 MERGED_HISTORY = _BASE + _merge_ctes() + _merged()
 OPENED_VERSIONS = _BASE + _merge_ctes() + "\nSELECT * FROM opened"
 HARD_DELETES = _BASE + _merge_ctes() + f"""
 SELECT {_cols(replace={'valid_to': RUN_TS})} FROM o_status WHERE NOT in_snap"""
-PAIR_SCOPE_HISTORY = "WITH " + _ctes(scope="pair") + _merge_ctes() + _merged()
+PAIR_SCOPE_HISTORY = "WITH " + _ctes() + _merge_ctes() + _merged()
 FIRST_LOAD = ("WITH empty_history AS (SELECT * FROM contact_lead_history WHERE FALSE), "
               + _ctes(history="empty_history") + f"\nSELECT snap.*, {RUN_TS} AS valid_from, "
               "CAST(NULL AS TIMESTAMP) AS valid_to FROM snap")
@@ -343,6 +344,8 @@ ALL = {
     "snapshot_by_pair": SNAPSHOT,
     "contact_lead_rank": LEADS_IN_ORDER,
     "carry_forward_pair": CARRIED_BY_PAIR,
+    "one_to_one_attribution": ONE_TO_ONE,
+    "lead_conversion_by_month": LEADS_BY_MONTH,
     "merge_by_pair": MERGED_HISTORY,
     "merge_changes_by_pair": OPENED_VERSIONS,
     "merge_hard_deletes_by_pair": HARD_DELETES,

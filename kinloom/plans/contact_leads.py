@@ -167,38 +167,20 @@ def unmatched_contacts(contacts: DataFrame, leads: DataFrame, pairs: DataFrame,
                     .join(first_matched_contacts(history), "contact_id", "left_anti"))
 
 
-def _ever_keys(history: DataFrame, scope: str) -> tuple[DataFrame, list[str]]:
-    """What a scope carries forward: ever-matched (contact, lead) keys, or ever-matched leads."""
-    hist = ever_matched(history).where(F.col("lead_id").isNotNull())
-    if scope == "pair":
-        cols = ["contact_id", "lead_id"]
-    elif scope == "lead":
-        cols = ["lead_id"]
-    else:
-        raise ValueError(f"scope must be 'lead' or 'pair', not {scope!r}")
-    return hist.select(*cols).distinct(), cols
-
-
-def carried_pairs(contacts: DataFrame, leads: DataFrame, history: DataFrame, scope: str = "pair",
-                  salts: int = 16, contact_cols: Sequence[str] = (), lead_cols: Sequence[str] = ()) -> DataFrame:
-    """Pairs kept because they (scope 'pair') or their lead (scope 'lead') ever matched.
-
-    Only existing contacts and live leads are kept; ``contact_cols`` and ``lead_cols`` are
-    carried along. Scope 'lead' pairs every contact of a business with each ever-matched lead,
-    so its size is contacts x such leads per tenant; the join on business_id is salted so the
-    largest tenant is spread over ``salts`` tasks.
+def _ever_pairs(history: DataFrame) -> DataFrame:
+    """The contact-lead keys that matched in any version."""
+    return ever_matched(history).where(F.col("lead_id").isNotNull()).select("contact_id", "lead_id").distinct()
+
+
+def carried_pairs(contacts: DataFrame, leads: DataFrame, history: DataFrame,
+                  contact_cols: Sequence[str] = (), lead_cols: Sequence[str] = ()) -> DataFrame:
+    """Pairs that ever matched and whose contact and live lead still exist.
+
+    ``contact_cols`` and ``lead_cols`` are carried along.
     """
-    keys, cols = _ever_keys(history, scope)
-    cons = contacts.select("business_id", "contact_id", *contact_cols)
-    live = leads.select("business_id", "lead_id", *lead_cols)
-    out = ["business_id", "contact_id", "lead_id", *contact_cols, *lead_cols]
-    if scope == "pair":
-        return (keys.join(live, "lead_id", "inner")
-                    .join(cons, ["business_id", "contact_id"], "inner").select(*out))
-    live = (live.join(keys, "lead_id", "left_semi")
-                .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
-    cons = cons.withColumn("_salt", F.pmod(F.xxhash64("contact_id"), F.lit(salts)).cast("int"))
-    return cons.join(live, ["business_id", "_salt"], "inner").select(*out)
+    return (_ever_pairs(history).join(leads.select("business_id", "lead_id", *lead_cols), "lead_id")
+            .join(contacts.select("business_id", "contact_id", *contact_cols), ["business_id", "contact_id"])
+            .select("business_id", "contact_id", "lead_id", *contact_cols, *lead_cols))
 
 
 def _snapshot_text(c: str) -> Column:
@@ -211,16 +193,16 @@ LEAD_ATTRS = ["lead_type", "lead_email", "lead_phone", "lead_name"]
 
 
 def contact_lead_snapshot(contacts: DataFrame, leads: DataFrame, history: DataFrame,
-                          scope: str = "pair", salts: int = 16, linked: DataFrame | None = None) -> DataFrame:
+                          linked: DataFrame | None = None) -> DataFrame:
     """The keyed 20-column snapshot: pair rows (current or carried) and placeholder rows.
 
     ``contacts`` and ``leads`` are the cleaned tables of the run's tenants. ``linked`` may pass
     precomputed current pairs (link_pairs flags plus contact_lead_first_match).
 
-    The carried pairs, the large part under scope 'lead', are formed once with their contact and
+    The carried pairs are formed once with their contact and
     lead attributes already attached; current matches reach them through one left join on the
     pair key (broadcast at run time when the measured matches are small). Current matches that
-    nothing carries (their pair or lead never matched before) get their attributes separately.
+    nothing carries (their pair never matched before) get their attributes separately.
     """
     if linked is None:
         linked = linked_with_first(contacts, leads)
@@ -234,11 +216,10 @@ def contact_lead_snapshot(contacts: DataFrame, leads: DataFrame, history: DataFr
         F.date_format("first_invoice_date", "yyyy-MM-dd").alias("first_invoice_date"))
     lead_attrs = leads.select("business_id", "lead_id", "lead_type", F.col("email").alias("lead_email"),
                               F.col("phone").alias("lead_phone"), "lead_name")
-    carried = carried_pairs(contact_attrs, lead_attrs, history, scope, salts, CONTACT_ATTRS, LEAD_ATTRS)
+    carried = carried_pairs(contact_attrs, lead_attrs, history, CONTACT_ATTRS, LEAD_ATTRS)
     carried_rows = carried.join(linked, key, "left").select(
         *key, *CONTACT_ATTRS, *LEAD_ATTRS, *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in flags])
-    keys, cols = _ever_keys(history, scope)
-    new_rows = (linked.join(keys, cols, "left_anti")
+    new_rows = (linked.join(_ever_pairs(history), ["contact_id", "lead_id"], "left_anti")
                       .join(contact_attrs, ["business_id", "contact_id"], "inner")
                       .join(lead_attrs, ["business_id", "lead_id"], "inner"))
     pair_rows = (carried_rows.unionByName(new_rows.select(*carried_rows.columns))

@@ -1,14 +1,16 @@
 """The contact/lead history refresh: snapshot, type-2 merge, audits, publish; plus backfill and restate.
 
-One refresh is a single Spark job per step with every tenant of the run together. The merged
-history is written to a new version folder, the three blocking audits run on the written rows,
-and the version is published only when all of them pass.
+One refresh is a single Spark job per step with every tenant of the run together. The rows that are open after
+it and those it closed are written to a new version folder, the three blocking audits run on the written rows,
+and the version is published only when all of them pass. Intermediate tables hold contact details; they are deleted
+when a run ends, also when it fails.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import re
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Callable, Sequence
 
@@ -20,6 +22,7 @@ from kinloom.functions.text import surrogate_key
 from kinloom.operators import scd2
 from kinloom.operators.audits import AuditFailed, audit_report, blocking_failures
 from kinloom.plans import contact_leads as cl
+from kinloom.plans.timeline import Timeline, continued
 from kinloom.session import delete_scratch, to_datetime, ts_literal
 from kinloom.sources.history_store import HistoryStore
 
@@ -72,10 +75,10 @@ class Sources:
         return cl.clean_contacts(contacts, fid, tenants), cl.clean_leads(leads, tenants)
 
 
-def snapshot_for(sources: Sources, history: DataFrame, run_ts, tenants=None, scope: str = "pair",
+def snapshot_for(sources: Sources, history: DataFrame, run_ts, tenants=None,
                  as_of: bool = False) -> DataFrame:
     contacts, leads = sources.cleaned(run_ts, tenants, as_of)
-    return cl.contact_lead_snapshot(contacts, leads, history, scope)
+    return cl.contact_lead_snapshot(contacts, leads, history)
 
 
 def merge_snapshot(history: DataFrame, snapshot: DataFrame, run_ts, tenants=None, check_time: bool = True) -> DataFrame:
@@ -97,31 +100,50 @@ class RefreshResult:
     history: DataFrame | None = None
 
 
-def refresh(sources: Sources, history: DataFrame, store: HistoryStore, run_ts, tenants=None,
-            scope: str = "pair", raise_on_failure: bool = False) -> RefreshResult:
-    """Snapshot at ``run_ts``, merge into ``history``, write a new version, audit, publish if clean."""
+@contextmanager
+def _scratch(store: HistoryStore):
+    """A folder for one run's intermediate tables, deleted in the end whatever happens."""
+    folder = store.scratch()
+    try:
+        yield folder
+    finally:
+        delete_scratch(store.spark, folder)
+
+
+def refresh(sources: Sources, history: DataFrame | None, store: HistoryStore, run_ts, tenants=None, raise_on_failure: bool = False) -> RefreshResult:
+    """Snapshot at ``run_ts``, merge into ``history``, write a new version, audit, publish if clean.
+
+    Without ``history`` the run continues what the store published last, and writes no row that was closed before.
+    """
     tenants = validate_tenants(tenants)
+    known = store.read_published() if history is None else history
     # The cleaned inputs and the current matches feed several parts of the snapshot; writing
     # them once to the store's scratch folder keeps the sources from being rescanned and
     # relinked for each part, and cuts the lineage a lost executor would replay.
-    scratch = store.scratch()
-    contacts, leads = sources.cleaned(run_ts, tenants)
-    contacts = _materialized(contacts, f"{scratch}/contacts")
-    leads = _materialized(leads, f"{scratch}/leads")
-    linked = _materialized(cl.linked_with_first(contacts, leads), f"{scratch}/linked")
-    snap = cl.contact_lead_snapshot(contacts, leads, history, scope, linked=linked)
-    merged = merge_snapshot(history, snap, run_ts, tenants)
-    version = store.write(merged, run_ts)
-    written = store.read_version(version)
-    failures = blocking_failures(audit_report(written))
-    delete_scratch(written.sparkSession, scratch)
-    if not failures:
-        store.publish(version)
-    else:
+    with _scratch(store) as scratch:
+        contacts, leads = sources.cleaned(run_ts, tenants)
+        contacts = _materialized(contacts, f"{scratch}/contacts")
+        leads = _materialized(leads, f"{scratch}/leads")
+        linked = _materialized(cl.linked_with_first(contacts, leads), f"{scratch}/linked")
+        snap = cl.contact_lead_snapshot(contacts, leads, known, linked=linked)
+        if history is None:
+            scd2.check_run_time(known, run_ts)
+            version = store.write_run(merge_snapshot(scd2.current(known), snap, run_ts, tenants, check_time=False), run_ts)
+        else:
+            version = store.write(merge_snapshot(known, snap, run_ts, tenants), run_ts)
+    failures = _publish_if_clean(store, version)
+    if failures and raise_on_failure:
+        raise AuditFailed(failures)
+    return RefreshResult(version, not failures, failures, store.read_version(version))
+
+
+def _publish_if_clean(store: HistoryStore, version: str) -> list:
+    failures = blocking_failures(audit_report(store.read_open(version)))
+    if failures:
         store.reject(version, failures)
-        if raise_on_failure:
-            raise AuditFailed(failures)
-    return RefreshResult(version, not failures, failures, written)
+    else:
+        store.publish(version)
+    return failures
 
 
 def repaired(history: DataFrame) -> DataFrame:
@@ -145,13 +167,8 @@ def repaired(history: DataFrame) -> DataFrame:
 def repair(history: DataFrame, store: HistoryStore, run_ts) -> RefreshResult:
     """Write the repaired history as a new version and publish it if its blocking audits pass."""
     version = store.write(repaired(history), run_ts)
-    written = store.read_version(version)
-    failures = blocking_failures(audit_report(written))
-    if failures:
-        store.reject(version, failures)
-    else:
-        store.publish(version)
-    return RefreshResult(version, not failures, failures, written)
+    failures = _publish_if_clean(store, version)
+    return RefreshResult(version, not failures, failures, store.read_version(version))
 
 
 def run_times(start, end, step: _dt.timedelta = _dt.timedelta(days=1)) -> list[_dt.datetime]:
@@ -205,12 +222,28 @@ class DatedSources:
         return contacts, leads, linked
 
 
-def _dated_snapshot(dated: DatedSources, history: DataFrame, t, scope: str) -> DataFrame:
+def _dated_snapshot(dated: DatedSources, history: DataFrame, t) -> DataFrame:
     contacts, leads, linked = dated.at(t)
-    return cl.contact_lead_snapshot(contacts, leads, history, scope, linked=linked)
+    return cl.contact_lead_snapshot(contacts, leads, history, linked=linked)
+
 
+def _due(store: HistoryStore, start, end) -> list[_dt.datetime]:
+    """Run times after the latest committed one; a run before it that was never committed is an error.
 
-def backfill(sources: Sources, store: HistoryStore, start, end, tenants=None, scope: str = "pair",
+    A history written as a whole covers all run times up to its own.
+    """
+    latest = store.latest_committed()
+    if latest is None:
+        return run_times(start, end)
+    done = {t for t, _ in store.versions()}
+    whole = max((t for t, v in store.versions() if v.startswith("all=")), default=_dt.datetime.min)
+    late = [t for t in run_times(start, end) if whole < t < latest[0] and t not in done]
+    if late:
+        raise ValueError(f"run time {late[0]} lies before the latest committed run, {latest[0]}; restate the history instead")
+    return [t for t in run_times(start, end) if t > latest[0]]
+
+
+def backfill(sources: Sources, store: HistoryStore, start, end, tenants=None,
              history: DataFrame | None = None, stop_after=None, audited: bool = False,
              on_commit: Callable[[_dt.datetime, str], None] | None = None) -> str | None:
     """Fold one dated snapshot per run time into the history, strictly in time order.
@@ -219,66 +252,70 @@ def backfill(sources: Sources, store: HistoryStore, start, end, tenants=None, sc
     previous run, and commits its result as a new version folder before the next run starts, so
     lineage never grows across runs and a restart resumes from the latest committed run. Committed
     runs are skipped; a run time before the latest committed one that was never committed is an error.
-    With ``audited``, a run whose history fails a blocking audit is rejected and ends the backfill. ``stop_after`` halts after that run time (to test a
-    resume). Returns the last committed version.
+    With ``audited``, a run whose history fails a blocking audit is rejected and ends the backfill. ``stop_after`` halts
+    after that run time (to test a resume). Returns the last committed version.
     """
     tenants = validate_tenants(tenants)
-    latest = store.latest_committed()
-    if latest is not None:
-        current_ts, version = latest
-        hist = store.read_version(version)
-    else:
-        current_ts, version = None, None
-        hist = history if history is not None else cl.empty_history(sources.contacts.sparkSession)
-    done = {t for t, _ in store.versions()}
-    late = [t for t in run_times(start, end) if current_ts is not None and t < current_ts and t not in done]
-    if late:
-        raise ValueError(f"run time {late[0]} lies before the latest committed run, {current_ts}; restate the history instead")
-    stop = to_datetime(stop_after) if stop_after is not None else None
-    todo = [t for t in run_times(start, end) if current_ts is None or t > current_ts]
-    if stop is not None:
-        todo = [t for t in todo if t <= stop] or todo[:0]
+    version = store.published()
+    todo = _due(store, start, end)
+    if stop_after is not None:
+        todo = [t for t in todo if t <= to_datetime(stop_after)]
     if not todo:
         return version
-    scratch = store.scratch()
-    dated = DatedSources(sources, scratch, todo[-1], tenants)
-    for t in todo:
-        snap = _dated_snapshot(dated, hist, t, scope)
-        merged = merge_snapshot(hist, snap, t, tenants, check_time=False)
-        version = store.write(merged, t)
-        failures = blocking_failures(audit_report(store.read_version(version))) if audited else []
-        if failures:
-            store.reject(version, failures)
-            raise AuditFailed(failures)
-        store.publish(version)
-        if on_commit:
-            on_commit(t, version)
-        hist, current_ts = store.read_version(version), t
-    delete_scratch(dated.spark, scratch)
+    with _scratch(store) as scratch:
+        dated = DatedSources(sources, scratch, todo[-1], tenants)
+        for t in todo:
+            if version is None and history is not None:
+                version = store.write(merge_snapshot(history, _dated_snapshot(dated, history, t), t, tenants, check_time=False), t)
+            else:
+                known = store.read_published()
+                snap = _dated_snapshot(dated, known, t)
+                version = store.write_run(merge_snapshot(scd2.current(known), snap, t, tenants, check_time=False), t)
+            failures = blocking_failures(audit_report(store.read_open(version))) if audited else []
+            if failures:
+                store.reject(version, failures)
+                raise AuditFailed(failures)
+            store.publish(version)
+            if on_commit:
+                on_commit(t, version)
     return version
 
 
-def restate_and_rebuild(sources: Sources, history: DataFrame, store: HistoryStore, since, end,
-                        tenants=None, scope: str = "pair") -> str | None:
+def write_runs_at_once(sources: Sources, store: HistoryStore, history: DataFrame | None, times: Sequence[_dt.datetime], tenants=None) -> str:
+    """Write and publish the history that daily runs at ``times`` would leave after ``history``, in one pass.
+
+    It equals folding one dated snapshot per run (``backfill``) but links once and writes one version.
+    """
+    tenants = validate_tenants(tenants)
+    with _scratch(store) as scratch:
+        line = Timeline(sources, times, tenants)
+        pairs = _materialized(line.pairs(), f"{scratch}/pairs")
+        versions = line.versions(pairs, history)
+        if history is not None:
+            versions = continued(history, _materialized(versions, f"{scratch}/versions"), times[0], tenants)
+        version = store.write(versions, times[-1])
+    store.publish(version)
+    return version
+
+
+def backfill_at_once(sources: Sources, store: HistoryStore, start, end, tenants=None) -> str | None:
+    """Bring the store's history up to ``end`` in one pass; returns the published version."""
+    times = _due(store, start, end)
+    if not times:
+        return store.published()
+    return write_runs_at_once(sources, store, store.read_published() if store.published() else None, times, tenants)
+
+
+def restate_and_rebuild(sources: Sources, history: DataFrame, store: HistoryStore, since, end, tenants=None) -> str:
     """Discard the run's history from ``since`` and rebuild it from dated snapshots up to ``end``.
 
-    The restated history is first committed as the starting version; the stored history that
-    readers see is replaced only by the final publish after the whole rebuild.
+    The stored history that readers see is replaced only after the whole rebuild.
     """
     tenants = validate_tenants(tenants)
-    in_run = cl.tenant_filter("business_id", tenants)
-    base = scd2.restate(history, since, in_run)
-    first = to_datetime(since) if since is not None else None
-    times = run_times(first, end) if first is not None else []
-    version = None
-    hist = base
-    dated = DatedSources(sources, store.scratch(), times[-1], tenants) if times else None
-    for t in times:
-        snap = _dated_snapshot(dated, hist, t, scope)
-        merged = merge_snapshot(hist, snap, t, tenants, check_time=False)
-        version = store.write(merged, t)
-        hist = store.read_version(version)
-    if version is None:
-        version = store.write(base, end)
+    base = scd2.restate(history, since, cl.tenant_filter("business_id", tenants))
+    times = run_times(since, end) if since is not None else []
+    if times:
+        return write_runs_at_once(sources, store, base, times, tenants)
+    version = store.write(base, end)
     store.publish(version)
     return version

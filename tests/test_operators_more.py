@@ -68,10 +68,10 @@ def _bag(rows):
     return collections.Counter(tuple(r) for r in rows)
 
 
-def _stepwise(spark, src, times, scope):
+def _stepwise(spark, src, times):
     hist = cl.empty_history(spark)
     for t in times:
-        snap = snapshot_for(src, hist, t, scope=scope, as_of=True)
+        snap = snapshot_for(src, hist, t, as_of=True)
         hist = spark.createDataFrame(merge_snapshot(hist, snap, t, check_time=False).collect(), hist.schema)
     return _bag(hist.collect())
 
@@ -86,20 +86,19 @@ def _dated_world(spark):
 def test_backfill_equals_stepwise_refreshes(spark, tmp_path):
     src = _dated_world(spark)
     times = run_times("2024-02-01 13:00:00", "2024-02-04 13:00:00")
-    for scope in ("pair", "lead"):
-        store = HistoryStore(spark, str(tmp_path / f"store-{scope}"))
-        version = backfill(src, store, times[0], times[-1], scope=scope)
-        assert _bag(store.read_version(version).collect()) == _stepwise(spark, src, times, scope)
+    store = HistoryStore(spark, str(tmp_path))
+    version = backfill(src, store, times[0], times[-1])
+    assert _bag(store.read_version(version).collect()) == _stepwise(spark, src, times)
 
 
 def test_resumed_backfill_equals_uninterrupted(spark, tmp_path):
     src = _dated_world(spark)
     a = HistoryStore(spark, str(tmp_path / "whole"))
-    whole = a.read_version(backfill(src, a, "2024-02-01 13:00:00", "2024-02-04 13:00:00", scope="pair"))
+    whole = a.read_version(backfill(src, a, "2024-02-01 13:00:00", "2024-02-04 13:00:00"))
     b = HistoryStore(spark, str(tmp_path / "resumed"))
-    backfill(src, b, "2024-02-01 13:00:00", "2024-02-04 13:00:00", scope="pair", stop_after="2024-02-02 13:00:00")
+    backfill(src, b, "2024-02-01 13:00:00", "2024-02-04 13:00:00", stop_after="2024-02-02 13:00:00")
     assert b.latest_committed()[0].day == 2
-    resumed = b.read_version(backfill(src, b, "2024-02-01 13:00:00", "2024-02-04 13:00:00", scope="pair"))
+    resumed = b.read_version(backfill(src, b, "2024-02-01 13:00:00", "2024-02-04 13:00:00"))
     assert _bag(resumed.collect()) == _bag(whole.collect())
 
 
@@ -108,8 +107,8 @@ def test_restate_and_rebuild_reproduces_the_history(spark, tmp_path):
 
     src = _dated_world(spark)
     a = HistoryStore(spark, str(tmp_path / "full"))
-    full = a.read_version(backfill(src, a, "2024-02-01 13:00:00", "2024-02-04 13:00:00", scope="pair"))
+    full = a.read_version(backfill(src, a, "2024-02-01 13:00:00", "2024-02-04 13:00:00"))
     frozen = spark.createDataFrame(full.collect(), full.schema)
     b = HistoryStore(spark, str(tmp_path / "restated"))
-    version = restate_and_rebuild(src, frozen, b, "2024-02-03 13:00:00", "2024-02-04 13:00:00", scope="pair")
+    version = restate_and_rebuild(src, frozen, b, "2024-02-03 13:00:00", "2024-02-04 13:00:00")
     assert _bag(b.read_version(version).collect()) == _bag(frozen.collect())
