@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 
 def open_store(uri: str) -> tuple[pafs.FileSystem, str]:
-    """File system and path of a URI such as file:/data/x, s3://bucket/x or hdfs://host/x."""
-    return pafs.FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", uri))
+    """File system and path of a URI such as file:/data/x, s3://bucket/x, s3a://bucket/x or hdfs://host/x."""
+    return pafs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^(file:)?/+", "file:///", uri)))
 
 
 def make_folder(uri: str) -> str:

@@ -167,7 +167,8 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
         F.xxhash64(F.col(id_column), F.lit(seed)).alias("turn"), F.monotonically_increasing_id().alias("row"),
         *([F.struct("*").alias("document")] if whole else [])), "sizes")
 
-    patterns = {tuple(json.loads(r.pattern)): r.size for r in rows.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
+    found = {tuple(json.loads(r.pattern)): r for r in rows.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
+    patterns, stored = {p: r["size"] for p, r in found.items()}, {p: r.pattern for p, r in found.items()}
     sizes: dict = {}
     for names, size in patterns.items():
         for s in names:
@@ -177,10 +178,9 @@ def mix_sources(documents: DataFrame, weights: Mapping[str | None, float] | None
     targets = capped_targets(sizes, weights, most)
     flow = route(patterns, targets, most)
     first = {p: min(p, key=lambda s: (s is None, s or "")) for p in patterns}
-    names = {p: json.dumps(list(p), ensure_ascii=False, separators=(",", ":")) for p in patterns}
     share = {p: divmod(sum(flow[p].values()), max(1, patterns[p])) for p in patterns}
-    rules = _choose(rows, {names[p]: more for p, (_, more) in share.items()})
-    plan = [(names[p], sizes[first[p]], float(targets[first[p]]), share[p][0], rules[names[p]]) for p in patterns]
+    rules = _choose(rows, {stored[p]: more for p, (_, more) in share.items()})
+    plan = [(stored[p], sizes[first[p]], float(targets[first[p]]), share[p][0], rules[stored[p]]) for p in patterns]
     # One row per pattern, which the driver holds already, so sending it to every task is safe.
     plan = F.broadcast(documents.sparkSession.createDataFrame(plan, f"pattern string, source_size long, target double, copies long, rules {_RULES}"))
     place = F.struct("turn", "size", "row")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinloom.llm.byte_pair_tokens import SPLIT
+from kinloom.llm.token_files import byte_characters
 from kinloom.session import written
 
 # Characters of text in a block, and those that are aligned at once.
@@ -32,14 +33,8 @@ FACTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
 def byte_level_tokens(definition: bytes) -> dict[bytes, int]:
-    """Token bytes and ids of a byte-level tokenizer's JSON definition, without its special tokens.
-
-    Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in order, as the characters from 256 on.
-    """
-    model = json.loads(definition)
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
-    others = [b for b in range(256) if b not in plain]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    """Token bytes and ids of a byte-level tokenizer's JSON definition, without its special tokens."""
+    model, byte_of = json.loads(definition), {c: b for b, c in enumerate(byte_characters())}
     special = {t["content"] for t in model["added_tokens"]}
     return {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
 

@@ -12,8 +12,10 @@ follow each other in ascending order of document ids.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +30,22 @@ from kinloom.session import written
 MAGIC = b"KTOK1\n"
 HEAD = len(MAGIC) + 32
 NO_ID = -(1 << 63)
-CACHED_WORDS, LONGEST_CACHED = 300_000, 40
+CACHED_WORDS, LONGEST_CACHED, AT_ONCE = 200_000, 40, 2000
+_MARK_AFTER_WORD = re.compile(r"([A-Za-z])([.,]) ")
+
+
+def byte_characters() -> list[str]:
+    """The character that byte-level vocabularies write for each byte.
+
+    Printable Latin-1 bytes stand for themselves, the others, in order, are the characters from 256 on.
+    """
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+    others = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in plain)}
+    return [others.get(b, chr(b)) for b in range(256)]
 
 
 class SpacedEncoder:
-    """Encodes texts with a tokenizer whose tokens never span a space, caching frequent words.
+    """Encodes texts with a tokenizer whose tokens span neither a space nor a letter and a mark, caching frequent words.
 
     Between two spaces the ids depend on nothing outside, so a word is encoded once and looked up
     after that. Special tokens' strings in a text count as ordinary text.
@@ -44,26 +57,54 @@ class SpacedEncoder:
         self.kind = "<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         self.end = np.array([end_id], self.kind).tobytes()
         self.known: dict[str, bytes] = {}
+        # Words of letters need no splitting, so where that holds they go to the tokenizer's model at once.
+        self.letters = dict(enumerate(byte_characters()))
+        probe = ["Word", "another", "Über"]
+        self.direct = [i for w in probe for i in self._whole([w])[0]] == [i for ids in self._letters(probe) for i in ids]
+
+    def _whole(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _letters(self, words: list[str]) -> list[list[int]]:
+        joined, find = " ".join(words), self.tokenizer.model.tokenize
+        normal = (self.tokenizer.normalizer.normalize_str(joined) if self.tokenizer.normalizer else joined).split(" ")
+        written = " ".join(normal).encode().decode("latin-1").translate(self.letters).split(self.letters[32])
+        # Lower case can turn a letter into a letter and a mark.
+        return [[t.id for t in find(w)] if n.isalpha() else self._whole([word])[0] for word, n, w in zip(words, normal, written, strict=True)]
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if self.direct and w.isalpha()]
+        others = list(set(words).difference(plain))
+        for some, encode in ((plain, self._letters), (others, self._whole)):
+            for i in range(0, len(some), AT_ONCE):
+                part = some[i:i + AT_ONCE]
+                found = encode(part)
+                data = np.fromiter(chain.from_iterable(found), self.kind).tobytes()
+                ends = np.cumsum([len(ids) for ids in found]) * np.dtype(self.kind).itemsize
+                self.known.update((w, data[i:j]) for w, i, j in zip(part, [0, *ends.tolist()], ends.tolist(), strict=False))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Serialised ids of each text, closed by the end id."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        fresh = list({w for words in split for w in words}.difference(self.known))
-        known = dict(self.known)
-        for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, self.kind).tobytes()
-            if len(word) <= LONGEST_CACHED:
-                self.known[word] = known[word]
-        return [b"".join([known[w] for w in words]) + self.end for words in split]
+        split = [_MARK_AFTER_WORD.sub(r"\1 \2 ", (t or "").replace("\n", " ")).split(" ") for t in texts]
+        used = set().union(*split)
+        self._learn(list(used.difference(self.known)))
+        found = [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
+        if len(self.known) > CACHED_WORDS:  # what is in use now is likely to come again
+            self.known = {w: self.known[w] for w in used if len(w) <= LONGEST_CACHED}
+        return found
 
 
 def train_dictionary(documents: DataFrame, tokenizer: str, end_id: int, sample: int = 2000, size: int = 112_640,
                      longest: int = 20_000) -> bytes:
-    """A zstandard dictionary from at most ``sample`` texts of up to ``longest`` characters, chosen by hash."""
-    texts = documents.where(F.length("text").between(1, longest)).orderBy(F.xxhash64("id", "text"), "id").limit(sample)
-    arrays = SpacedEncoder(tokenizer, end_id).encode([r.text for r in texts.select("text").collect()])
+    """A zstandard dictionary from at most ``sample`` texts of up to ``longest`` characters, chosen by hash.
+
+    Hashes are compared first, so only the chosen texts come to the driver.
+    """
+    chance = F.xxhash64("id", "text")
+    hashed = documents.where(F.length("text").between(1, longest)).select(chance.alias("chance"), "text")
+    chosen = [r.chance for r in hashed.select("chance").orderBy("chance").limit(sample).collect()]
+    rows = hashed.where(F.col("chance") <= chosen[-1]).limit(sample).collect() if chosen else []
+    arrays = SpacedEncoder(tokenizer, end_id).encode([r.text for r in sorted(rows)])
     try:
         return zstandard.train_dictionary(size, arrays).as_bytes()
     except zstandard.ZstdError:  # too few or too small samples to train on: their plain content serves
@@ -92,8 +133,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         with store.open_output_stream(f"{path}/{name}") as out:
             out.write(MAGIC + digest)
             for batch in batches:
-                for k in range(0, batch.num_rows, 500):
-                    part = batch.slice(k, 500)
+                for k in range(0, batch.num_rows, 200):
+                    part = batch.slice(k, 200)
                     for key, data in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
                         frame = press.compress(data)
                         out.write(frame)

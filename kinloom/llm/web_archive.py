@@ -13,12 +13,14 @@ import base64
 import bisect
 import gzip
 import hashlib
+import itertools
 import uuid
 import zlib
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,15 +76,17 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     """Write every page to archives in ``folder``; returns the captures (key, file, start, length).
 
     Payloads of at least ``min_bytes`` are stored once. A NULL payload is an empty one. Rows without id or URL
-    are written too; the former are always stored in full.
+    are written too; the former are always stored in full. Rows that repeat an id are written each, with their own payload;
+    of equal payloads, all rows with the smallest id are stored in full.
     """
     payload = F.coalesce(F.col(payload_column), F.lit("")).cast("binary")
-    rows = pages.select(F.col(id_column).cast("long").alias("page"), F.col(url_column).alias("url"), payload.alias("payload"))
-    digests = rows.where(F.octet_length("payload") >= min_bytes).select("page", F.unhex(F.sha1("payload")).alias("digest"))
+    rows = pages.select(F.col(id_column).cast("long").alias("page"), F.col(url_column).alias("url"), payload.alias("payload"),
+                        F.unhex(F.sha1(payload)).alias("digest"))
+    digests = rows.where(F.octet_length("payload") >= min_bytes).select("page", "digest")
     digests = written(digests.where("page is not null"), "digests")
     first = written(digests.groupBy("digest").agg(F.min("page").alias("original"), F.count("*").alias("n")).where("n > 1"), "originals")
-    again = written(digests.join(first, "digest").where("page > original").select("page", "original").distinct(), "revisits")
-    rows = rows.join(F.broadcast(again) if again.count() <= BROADCAST_ROWS else again, "page", "left")
+    again = written(digests.join(first, "digest").where("page > original").select("page", "digest", "original").distinct(), "revisits")
+    rows = rows.join(F.broadcast(again) if again.count() <= BROADCAST_ROWS else again, ["page", "digest"], "left")
     make_folder(folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,29 +149,32 @@ class CaptureIndex:
         self.files = sorted((first, name) for name, first in files)
         self.file = self.place = None
 
-    def find(self, key: str) -> tuple[str, int, int] | None:
-        """(archive, start, length) of a capture, or None. Neighbouring keys share what was read."""
+    def find(self, key: str) -> Iterator[tuple[str, int, int]]:
+        """(archive, start, length) of each capture with this key. Neighbouring keys share what was read."""
         at = bisect.bisect_right(self.files, (key, "~")) - 1
         if at < 0:
-            return None
+            return
         if self.file != (name := self.files[at][1]):
             with self.store.open_input_file(f"{self.path}/{name}.directory") as source:
                 self.blocks = [line.rsplit(" ", 2) for line in source.read().decode().split("\n")]
             self.file, self.place = name, None
-        at = bisect.bisect_right(self.blocks, key, key=lambda b: b[0]) - 1
-        if at < 0:
-            return None
-        if self.place != at:
-            data = read_range(self.store, f"{self.path}/{name}.cdx.gz", int(self.blocks[at][1]), int(self.blocks[at][2]))
-            self.lines, self.place = [line.rsplit(" ", 3) for line in gzip.decompress(data).decode().split("\n")], at
-        at = bisect.bisect_left(self.lines, key, key=lambda x: x[0])
-        if at == len(self.lines) or self.lines[at][0] != key:
-            return None
-        return self.lines[at][1], int(self.lines[at][2]), int(self.lines[at][3])
+        # Captures with one key may begin at the end of one block and go on in the next ones.
+        for at in range(max(0, bisect.bisect_left(self.blocks, key, key=lambda b: b[0]) - 1), len(self.blocks)):
+            if self.blocks[at][0] > key:
+                return
+            if self.place != at:
+                data = read_range(self.store, f"{self.path}/{name}.cdx.gz", int(self.blocks[at][1]), int(self.blocks[at][2]))
+                self.lines, self.place = [line.rsplit(" ", 3) for line in gzip.decompress(data).decode().split("\n")], at
+            first = bisect.bisect_left(self.lines, key, key=lambda x: x[0])
+            for line in itertools.takewhile(lambda x: x[0] == key, itertools.islice(self.lines, first, None)):
+                yield line[1], int(line[2]), int(line[3])
 
 
 def look_up(pages: DataFrame, index: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
-    """Captures (file, start, length) of the given (id, url) rows, searched in order of their keys."""
+    """Captures (file, start, length) of the given (id, url) rows, searched in order of their keys.
+
+    Rows that share id and URL are looked up once and give all captures of both.
+    """
     files = [tuple(r) for r in index.select("file", "first_key").collect()]  # one row per index file
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,12 +184,12 @@ def look_up(pages: DataFrame, index: DataFrame, folder: str, id_column: str = "p
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = CaptureIndex(folder, files)
         for batch in batches:
-            rows = [r for key in batch.column(0).to_pylist() if (r := found.find(key))]
+            rows = [r for key in batch.column(0).to_pylist() for r in found.find(key)]
             columns = zip(*rows, strict=True) if rows else ([],) * 3
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.int64(), pa.int64()), strict=True)],
                                              ["file", "start", "length"])
 
-    wanted = pages.select(F.col(id_column).cast("long"), url_column).mapInArrow(keys, "key string")
+    wanted = pages.select(F.col(id_column).cast("long"), url_column).mapInArrow(keys, "key string").distinct()
     return wanted.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(run, "file string, start long, length long")
 
 
@@ -203,5 +210,8 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
 
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload_digest", pa.string()),
                         ("payload_bytes", pa.int64()), ("refers_to", pa.int64()), ("payload", pa.binary())])
-    ordered = captures.select("file", "start", "length").repartitionByRange("file", "start").sortWithinPartitions("file", "start")
+    # As many tasks as there are archives: what they read is large, but Spark sees only the small index rows.
+    store, path = open_store(folder)
+    archives = len(store.get_file_info(FileSelector(path)))
+    ordered = captures.select("file", "start", "length").repartitionByRange(max(1, archives), "file", "start").sortWithinPartitions("file", "start")
     return ordered.mapInArrow(run, "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary")

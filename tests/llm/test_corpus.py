@@ -1,5 +1,6 @@
 """Corpus operators against brute force and exact round trips, on small made-up texts with odd rows."""
 
+import base64
 import collections
 import hashlib
 import os
@@ -228,3 +229,29 @@ def test_quality_network_learns_a_pattern():
     assert 0 <= model.score(b"", paired) <= 1
     assert hashlib.sha256(model.filters.tobytes()).digest() == hashlib.sha256(quality_model.fit(
         texts[:200], np.array([1 - i % 2 for i in range(200)]), steps=60).filters.tobytes()).digest()
+
+
+def test_archives_keep_every_row_with_repeated_and_missing_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archive, "BLOCK_LINES", 2)  # captures with one key lie in several blocks
+    pages = [(1, "http://a.example/", "one"), (1, "http://a.example/", "two"), (1, "http://a.example/", "three"), (2, "http://b.example/", "two"),
+             (None, "http://c.example/", "two"), (None, "http://c.example/", "four"), (None, None, None), (1, "http://a.example/", "one"), (3, "http://a.example/", "three")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    index = web_archive.write_index(web_archive.write_archives(table, str(tmp_path / "r")), str(tmp_path / "i"))
+    rows = web_archive.read_records(web_archive.look_up(table, index, str(tmp_path / "i")), str(tmp_path / "r")).collect()
+    digest = lambda text: base64.b32encode(hashlib.sha1((text or "").encode()).digest()).decode()
+    assert sorted((r.page_id or 0, r.payload_digest) for r in rows) == sorted((i or 0, digest(text)) for i, _, text in pages)
+    assert {(r.page_id, r.refers_to) for r in rows if r.record_type == "revisit"} == {(2, 1), (3, 1)}
+    nothing = web_archive.write_index(web_archive.write_archives(table.limit(0), str(tmp_path / "r0")), str(tmp_path / "i0"))
+    assert web_archive.read_records(web_archive.look_up(table, nothing, str(tmp_path / "i0")), str(tmp_path / "r0")).count() == 0
+
+
+def test_mix_keeps_sources_whose_names_hold_control_characters(spark):
+    names = ["a", "b\x1b", "c\x0b", 'd"\\', "é ", "", None]
+    table = spark.createDataFrame([(i, "five words in each text", names[i % 7]) for i in range(210)], "doc_id long, text string, source string")
+    rows = source_mix.mix_sources(table).collect()
+    assert len(rows) == 210 and {r.source_size for r in rows} == {150}
+    taken = collections.Counter()
+    for r in rows:
+        taken[r.sources] += r.taken
+        assert r.target > 0
+    assert all(abs(taken[r.sources] - r.target) <= 5 for r in rows)
