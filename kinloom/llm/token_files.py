@@ -15,6 +15,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,7 +31,7 @@ from kinloom.session import written
 MAGIC = b"KTOK1\n"
 HEAD = len(MAGIC) + 32
 NO_ID = -(1 << 63)
-CACHED_WORDS, LONGEST_CACHED, AT_ONCE = 200_000, 40, 2000
+CACHED_WORDS, LONGEST_CACHED, AT_ONCE = 100_000, 40, 2000
 _MARK_AFTER_WORD = re.compile(r"([A-Za-z])([.,]) ")
 
 
@@ -94,6 +95,12 @@ class SpacedEncoder:
         return found
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str, end_id: int) -> SpacedEncoder:
+    """One encoder per process, so that its tasks share the tokenizer's memory and the words it has learnt."""
+    return SpacedEncoder(tokenizer, end_id)
+
+
 def train_dictionary(documents: DataFrame, tokenizer: str, end_id: int, sample: int = 2000, size: int = 112_640,
                      longest: int = 20_000) -> bytes:
     """A zstandard dictionary from at most ``sample`` texts of up to ``longest`` characters, chosen by hash.
@@ -127,7 +134,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
-        encoder, name, index, at, ids = SpacedEncoder(tokenizer, end_id), f"{uuid.uuid4().hex}.tokens", [], 0, 0
+        encoder, name, index, at, ids = shared_encoder(tokenizer, end_id), f"{uuid.uuid4().hex}.tokens", [], 0, 0
         press = zstandard.ZstdCompressor(level=6, dict_data=zstandard.ZstdCompressionDict(dictionary))
         width = np.dtype(encoder.kind).itemsize
         with store.open_output_stream(f"{path}/{name}") as out:
