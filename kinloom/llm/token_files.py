@@ -31,7 +31,7 @@ from kinloom.session import written
 MAGIC = b"KTOK1\n"
 HEAD = len(MAGIC) + 32
 NO_ID = -(1 << 63)
-CACHED_WORDS, LONGEST_CACHED, AT_ONCE = 100_000, 40, 2000
+CACHED_WORDS, LONGEST_CACHED, AT_ONCE = 500_000, 40, 2000
 _MARK_AFTER_WORD = re.compile(r"([A-Za-z])([.,]) ")
 
 
