@@ -20,6 +20,7 @@ from kinloom.operators import audits as A
 from kinloom.operators import scd2
 from kinloom.plans import contact_leads as cl
 from kinloom.plans import refresh as R
+from kinloom.plans.erasure import move_erased
 from kinloom.session import warehouse_root
 from kinloom.sources.files import create_database, create_view, read_source
 from kinloom.sources.history_store import HistoryStore
@@ -134,6 +135,15 @@ def history_repair(spark, source_dir, run_ts=RUN_TS, store_root: str | None = No
     return R.repair(read_history(spark, source_dir), store, run_ts).history
 
 
+def history_erasure(spark, source_dir, run_ts=RUN_TS, store_root: str | None = None, name: str | None = None) -> DataFrame:
+    """The history without the personal data of deleted contacts and leads, moved to a store that never held them.
+
+    The catalog ``name``, if given, shows the erased history once it is complete.
+    """
+    store = HistoryStore(spark, _fresh_root(spark, "erased", store_root), view=name)
+    return move_erased(read_history(spark, source_dir), read_source(spark, source_dir, "contacts"), read_source(spark, source_dir, "leads"), store, run_ts)
+
+
 # ----------------------------------------------------------------------------- audits
 
 def audit_duplicate_current(spark, source_dir) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kinloom.operators.linkage import one_to_one, rank_within
 from kinloom.plans import contact_leads as cl
+from kinloom.plans.suggestions import near_matches
 from kinloom.sources.files import read_source
 
 RUN_TS = cl.DEFAULT_RUN_TS
@@ -126,6 +127,12 @@ def one_to_one_attribution(spark, source_dir, run_ts=RUN_TS, tenants=None) -> Da
     return one_to_one(pairs, ["business_id"], "contact_id", "lead_id", "first_invoice_date", "lead_created_at")
 
 
+def link_suggestions(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:
+    """Pairs that no rule links but whose email, name or number differ by a single character, for review by hand."""
+    i = load_inputs(spark, source_dir, run_ts, tenants)
+    return near_matches(i.contacts, i.leads)
+
+
 def surrogate_keys(spark, source_dir, run_ts=RUN_TS, tenants=None) -> DataFrame:
     """Row keys of every linked pair and of every contact's placeholder."""
     from kinloom.functions.text import surrogate_key

@@ -321,6 +321,34 @@ UNION ALL SELECT 'leads', 'null_created', count_if(created_at IS NULL) FROM lead
 UNION ALL SELECT 'contacts', 'no_contact_details', count_if((em IS NULL OR em = '') AND ph IS NULL AND mo IS NULL) FROM e
 UNION ALL SELECT 'businesses', 'null_mongo_id', count_if(mongo_id IS NULL) FROM businesses"""
 
+LINKS_BY_DAY = f"""
+SELECT b.business_id, CAST(d.day AS DATE) AS day, count(DISTINCT h.contact_id) AS contacts,
+       count(DISTINCT h.contact_id) FILTER (WHERE {_ANY_HISTORY_FLAG}) AS linked_contacts,
+       count(DISTINCT h.lead_id) FILTER (WHERE {_ANY_HISTORY_FLAG}) AS linked_leads
+FROM (SELECT DISTINCT business_id FROM contact_lead_history) b
+CROSS JOIN generate_series(DATE '2024-01-01', DATE '2024-12-31', INTERVAL 1 DAY) AS d(day)
+LEFT JOIN contact_lead_history h ON h.business_id = b.business_id AND h.valid_from <= d.day + INTERVAL 13 HOUR
+  AND (h.valid_to IS NULL OR h.valid_to > d.day + INTERVAL 13 HOUR)
+GROUP BY ALL"""
+
+
+def _credited(moment: str) -> str:
+    return f"""(SELECT h.lead_id FROM contact_lead_history h WHERE h.business_id = i.business_id AND h.contact_id = i.contact_id
+  AND h.contact_lead_first_match AND h.lead_id IS NOT NULL AND h.valid_from <= {moment} AND (h.valid_to IS NULL OR h.valid_to > {moment})
+  ORDER BY h.valid_from DESC, h.lead_id LIMIT 1)"""
+
+
+INVOICE_CREDITS = _BASE + f"""
+SELECT i.*, {_credited("i.date + INTERVAL 13 HOUR")} AS lead_then, {_credited(RUN_TS)} AS lead_now
+FROM (SELECT DISTINCT business_id, id, contact_id, date FROM eligible) i"""
+
+_CONTACT_GONE = "contact_id NOT IN (SELECT id FROM contacts)"
+_LEAD_GONE = "lead_id IS NOT NULL AND lead_id NOT IN (SELECT id FROM leads WHERE deleted_at IS NULL)"
+ERASED_HISTORY = "SELECT * REPLACE (" + ", ".join(
+    [f"CASE WHEN NOT ({_CONTACT_GONE}) THEN {c} END AS {c}" for c in ("contact_email", "contact_phone", "contact_mobile", "contact_first_name",
+                                                                      "contact_last_name", "contact_name")]
+    + [f"CASE WHEN NOT ({_LEAD_GONE}) THEN {c} END AS {c}" for c in ("lead_email", "lead_phone", "lead_name")]) + ") FROM contact_lead_history"
+
 CONTACTS_BY_NAME = "SELECT email, id, created_at, CAST(NULL AS VARCHAR) AS company, business_id FROM contacts"
 INVOICES_WITH_YEAR = ("SELECT id, contact_id, business_mongo_id, date, updated_at, status, source, integration, "
                       "CAST(year(date) AS INTEGER) AS year FROM invoices")
@@ -369,6 +397,9 @@ ALL = {
     "tenant_refresh_by_pair": TENANT_REFRESH,
     "match_coverage": COVERAGE,
     "lead_type_attribution": LEAD_TYPE_ATTRIBUTION,
+    "links_by_day": LINKS_BY_DAY,
+    "invoice_attribution": INVOICE_CREDITS,
+    "history_erasure": ERASED_HISTORY,
     "attribution_lag": ATTRIBUTION_LAG,
     "shared_first_leads": SHARED_FIRST_LEADS,
     "hot_blocking_keys": HOT_BLOCKING_VALUES,
