@@ -1,11 +1,16 @@
 """Exact top-k search by BM25 over a sharded inverted index, with whole texts as queries.
 
-Each task indexes the documents it reads as one shard: postings by term. Document frequencies and lengths
-are summed over all shards first, so scores do not depend on the sharding. Every query goes to every shard
-with all its terms. There a single-precision estimate is made for all documents: terms that many documents
-have are summed by a matrix product, the others from their postings. Documents whose estimate comes within
-its rounding error of the k-th best are scored exactly. The shards' best documents are merged into the
-exact answer.
+Each task indexes the documents it reads in shards: postings by term, and for every run of ``BLOCK`` documents
+the most that a term adds to any of them. Document frequencies and lengths are summed over all shards first, so
+scores do not depend on the sharding.
+
+A search skips documents as block-max WAND does. Terms are taken from rare to common until the rest, with their highest
+possible scores, cannot lift a document into the best k. Only documents with one of the terms taken can be found, and of
+these only such are scored whose block still allows them enough. This is decided for all documents of a shard
+at once. The k-th best score found so far carries over from shard to shard.
+
+A task searches several shards for one file of queries and reads both from shared storage, so queries are
+not sent to shards and nothing held in memory grows with the tables.
 """
 
 from __future__ import annotations
@@ -14,21 +19,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinloom.llm.files import open_store
 from kinloom.llm.words import LOWER, word_batches
-from kinloom.session import written
+from kinloom.session import delete_scratch, scratch_path
 
 K1, B = 1.2, 0.75
-SHARD_CHARS = 64 << 20
-# Queries that go to one task with a shard (on average), and those estimated at once there.
-QUERIES, BATCH = 16384, 64
-# Terms summed by the matrix product: this many at most, each in a twelfth of the shard's documents or more.
-COMMON, COMMON_CELLS = 512, 32 << 20
-# Above twice the relative rounding error of a sum of COMMON products.
-MARGIN = 1e-4
+SHARD_CHARS = 32 << 20
+BLOCK = 128
+# Queries in one file (on average), shards that one task searches for them, and tasks at most.
+QUERIES, SHARDS, TASKS = 2048, 8, 20_000
+# Postings of the rarest terms that give a first guess of the best documents.
+FIRST_LOOK = 2048
+# Above the rounding error of scores, which are rounded to nine digits.
+MARGIN = 1e-8
 # Letter case (A-Z) and ASCII punctuation do not matter.
 _PLAIN = bytes(32 if chr(LOWER[b]) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else LOWER[b] for b in range(256))
 
@@ -93,93 +101,151 @@ def _spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 
 class ShardIndex:
-    """The postings of one shard, by term and by document, and a matrix of its most common terms."""
-
-    def __init__(self, row: dict, mean_length: float):
-        self.ids, self.terms = np.array(row["ids"]), np.array(row["terms"])
-        self.docs, frequency = np.frombuffer(row["docs"], "<i4"), np.frombuffer(row["frequencies"], "<i4")
-        norm = K1 * (1 - B + B * np.array(row["lengths"]) / mean_length)
-        parts = frequency * (K1 + 1) / (frequency + norm[self.docs])
-        self.parts, self.count = parts.astype(np.float32), np.array(row["counts"], np.int64)
+    """The postings of one shard, by term and by document, and each term's highest scores by block of documents."""
+
+    def __init__(self, row: pa.RecordBatch, mean_length: float):
+        numbers = lambda name: row.column(name).values.to_numpy()
+        binary = lambda name: np.frombuffer(row.column(name)[0].as_buffer(), "<i4")
+        self.ids, self.terms, self.count = numbers("ids"), numbers("terms"), numbers("counts").astype(np.int64)
+        self.docs, frequency = binary("docs"), binary("frequencies")
+        norm = K1 * (1 - B + B * numbers("lengths") / mean_length)
+        self.parts = frequency * (K1 + 1) / (frequency + norm[self.docs])
         self.start = np.cumsum(self.count) - self.count
+        self.most = np.maximum.reduceat(self.parts, self.start) if len(self.start) else self.parts
+        block = self.docs // BLOCK
+        new = np.diff(block, prepend=-1) != 0
+        new[self.start] = True
+        first = np.flatnonzero(new)
+        self.peak_block, self.peaks = block[first], np.maximum.reduceat(self.parts, first) if len(first) else self.parts
+        self.peak_start = np.searchsorted(first, self.start)
+        self.peak_count = np.diff(self.peak_start, append=len(first))
         by_doc = np.argsort(self.docs, kind="stable")
         self.doc_terms = np.repeat(np.arange(len(self.terms), dtype=np.int32), self.count)[by_doc]
-        self.doc_parts, self.doc_count = parts[by_doc], np.bincount(self.docs, minlength=len(self.ids))
+        self.doc_parts, self.doc_count = self.parts[by_doc], np.bincount(self.docs, minlength=len(self.ids))
         self.doc_start = np.cumsum(self.doc_count) - self.doc_count
-        common = np.argsort(-self.count, kind="stable")[:min(COMMON, COMMON_CELLS // len(self.ids))]
-        common = common[self.count[common] * 12 >= len(self.ids)]
-        self.row = np.full(len(self.terms), -1)
-        self.row[common] = np.arange(len(common))
-        self.matrix = np.zeros((len(common), len(self.ids)), np.float32)
-        at = _spans(self.start[common], self.count[common])
-        self.matrix[np.repeat(np.arange(len(common)), self.count[common]), self.docs[at]] = self.parts[at]
-
-    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(ids, scores) of the k best documents for the terms and weights of each query; equal scores by id."""
-        for i in range(0, len(queries), BATCH):
-            known = []
-            for terms, weights in queries[i:i + BATCH]:
-                at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-                here = self.terms[at] == terms
-                known.append((at[here], weights[here]))
-            common = np.zeros((len(known), len(self.matrix)), np.float32)
-            for j, (at, weights) in enumerate(known):
-                inside = self.row[at] >= 0
-                common[j, self.row[at[inside]]] = weights[inside]
-            for estimate, (at, weights) in zip(common @ self.matrix, known, strict=True):
-                yield self._best(estimate, at, weights, k)
-
-    def _best(self, estimate: np.ndarray, at: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        rare = self.row[at] < 0
-        start, count = self.start[at[rare]], self.count[at[rare]]
-        cells = _spans(start, count)
-        estimate = estimate + np.bincount(self.docs[cells], np.repeat(weights[rare].astype(np.float32), count) * self.parts[cells], len(estimate))
-        least = np.partition(estimate, -k)[-k] if len(estimate) > k else 0
-        docs = np.flatnonzero((estimate > 0) & (estimate >= least * (1 - MARGIN)))
-        weight = np.zeros(len(self.terms))
-        weight[at] = weights
-        cells = _spans(self.doc_start[docs], self.doc_count[docs])
-        scores = np.bincount(np.repeat(np.arange(len(docs)), self.doc_count[docs]), weight[self.doc_terms[cells]] * self.doc_parts[cells], len(docs))
-        scores = np.round(scores, 9)
+        self.weight = np.zeros(len(self.terms))
+
+    def _score(self, docs: np.ndarray) -> np.ndarray:
+        count = self.doc_count[docs]
+        cells = _spans(self.doc_start[docs], count)
+        return np.round(np.bincount(np.repeat(np.arange(len(docs)), count), self.weight[self.doc_terms[cells]] * self.doc_parts[cells], len(docs)), 9)
+
+    def _sum(self, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the given terms add to each document."""
+        cells = _spans(self.start[at], self.count[at])
+        return np.bincount(self.docs[cells], np.repeat(weights, self.count[at]) * self.parts[cells], len(self.ids))
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, scores) of the k best documents for weighted terms, equal scores by id; those below ``least`` may be missing."""
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        here = np.flatnonzero(self.terms[at] == terms)
+        here = here[np.argsort(self.count[at[here]], kind="stable")]
+        at, weights = at[here], weights[here]
+        self.weight[at] = weights
+        try:
+            return self._search(at, weights, k, least)
+        finally:
+            self.weight[at] = 0
+
+    def _search(self, at: np.ndarray, weights: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        def raised(docs: np.ndarray, known: np.ndarray) -> float:
+            """The k-th best score among the documents of which most is known is one that the result reaches."""
+            return max(least, self._score(docs[np.argpartition(known, -k)[-k:]]).min()) if len(docs) >= k else least
+
+        some = 1 + np.searchsorted(np.cumsum(self.count[at]), FIRST_LOOK)
+        guess = self._sum(at[:some], weights[:some])
+        seen = np.flatnonzero(guess)
+        least = raised(seen, guess[seen])
+        # What a document can reach without any of the terms before.
+        rest = np.cumsum((weights * self.most[at])[::-1])[::-1]
+        needed = int(np.count_nonzero(rest >= least - MARGIN))
+        known = self._sum(at[:needed], weights[:needed])
+        others = at[needed:]
+        cells = _spans(self.peak_start[others], self.peak_count[others])
+        allowed = np.bincount(self.peak_block[cells], np.repeat(weights[needed:], self.peak_count[others]) * self.peaks[cells], len(self.ids) // BLOCK + 1)
+        docs = np.flatnonzero(known)
+        possible = known[docs] + allowed[docs // BLOCK]
+        docs, possible = docs[possible >= least - MARGIN], possible[possible >= least - MARGIN]
+        if len(docs) > 2 * k:
+            docs = docs[possible >= raised(docs, known[docs]) - MARGIN]
+        scores = self._score(docs)
         best = np.lexsort((docs, -scores))[:k]
         return self.ids[docs[best]], scores[best]
 
 
+def _read(uri: str) -> pa.Table:
+    store, path = open_store(uri)
+    with store.open_input_file(path) as source:
+        return pq.read_table(source).combine_chunks()
+
+
+def _search_files(queries: str, shards: list[str], k: int, n: int, mean_length: float) -> Iterator[pa.RecordBatch]:
+    """The k best documents of some shards for each query of a file."""
+    asked = _read(queries)
+    if not len(asked):
+        return
+    query, lists = asked.column("query").to_numpy(), asked.column("terms").chunk(0)
+    ends, terms = lists.offsets.to_numpy(), lists.values.to_numpy()
+    df = asked.column("df").chunk(0).values.to_numpy()
+    weights = np.log(1 + (n - df + 0.5) / (df + 0.5))
+    best = [(np.zeros(0, np.int64), np.zeros(0))] * len(query)
+    for shard in shards:
+        for row in _read(shard).to_batches(max_chunksize=1):
+            index = ShardIndex(row, mean_length)
+            if not len(index.terms):
+                continue
+            for i, (ids, scores) in enumerate(best):
+                a, b = ends[i], ends[i + 1]
+                more = index.search(terms[a:b], weights[a:b], k, scores[-1] if len(scores) == k else 0.0)
+                ids, scores = np.concatenate([ids, more[0]]), np.concatenate([scores, more[1]])
+                order = np.lexsort((ids, -scores))[:k]
+                best[i] = ids[order], scores[order]
+    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query, [len(x[0]) for x in best])), pa.array(np.concatenate([x[0] for x in best])),
+                                      pa.array(np.concatenate([x[1] for x in best]))], ["query_id", "doc_id", "score"])
+
+
 def search(documents: DataFrame, queries: DataFrame, k: int = 10, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(query_id, rank, doc_id, score): for each query id the ``k`` best of all documents, equal scores by id.
 
     A query is the set of all terms of its whole text. Only documents that share a term are found; NULL and empty
-    texts find nothing and are not found. Rows with a NULL id take no part. Other columns are ignored.
+    texts find nothing and are not found. Rows with a NULL id take no part. Documents that repeat an id are found each for
+    itself, queries that repeat one ask together. Other columns are ignored.
     """
+    spark = documents.sparkSession
     rows, asked = (x.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull()).select(F.col(id_column).cast("long"), text_column)
                    for x in (documents, queries))
-    shards = written(_index(rows), "shards")
+    folder = scratch_path(spark, "search")
+
+    def stored(table: DataFrame, name: str, **options) -> DataFrame:
+        table.write.options(**options).parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    shards = stored(_index(rows), "shards", maxRecordsPerFile=1)
     total = shards.agg(F.sum(F.size("ids")).alias("n"), F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)).alias("words")).first()
     n, mean_length = total.n or 0, max(1.0, (total.words or 0) / max(1, total.n or 0))
 
     entries = shards.select(F.inline(F.arrays_zip("terms", "counts"))).withColumnRenamed("terms", "term")
-    terms = written(_query_terms(asked), "query-terms")
+    terms = stored(_query_terms(asked), "query-terms")
     frequencies = entries.join(terms.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("counts").alias("df"))
-    whole = written(terms.join(frequencies, "term").groupBy("query").agg(F.sort_array(F.collect_set(F.struct("term", "df"))).alias("t"))
-                    .select("query", F.col("t.term").alias("terms"), F.col("t.df").alias("df")), "queries")
-    parts = 1 + whole.count() // QUERIES
-    # One short name per shard, so sending them to every task is safe.
-    routed = whole.withColumn("part", F.pmod(F.xxhash64("query"), F.lit(parts))).crossJoin(F.broadcast(shards.select(F.col("shard").alias("home"))))
-    cells = shards.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-
-    def find(index: pa.Table, wanted: pa.Table) -> pa.Table:
-        found, query = [], wanted.column("query").to_numpy()
-        if len(query) and len(index):
-            shard = ShardIndex(index.to_pylist()[0], mean_length)
-            texts = []
-            for terms, df in zip(wanted.column("terms"), wanted.column("df"), strict=True):
-                df = df.values.to_numpy()
-                texts.append((terms.values.to_numpy(), np.log(1 + (n - df + 0.5) / (df + 0.5))))
-            found = list(shard.search(texts, k))
-        return pa.table({"query_id": pa.array(np.repeat(query, [len(f[0]) for f in found]) if found else [], pa.int64()),
-                         "doc_id": pa.array(np.concatenate([f[0] for f in found]) if found else [], pa.int64()),
-                         "score": pa.array(np.concatenate([f[1] for f in found]) if found else [], pa.float64())})
-
-    best = cells.groupBy("shard", "part").cogroup(routed.groupBy("home", "part")).applyInArrow(find, "query_id long, doc_id long, score double")
+    whole = (terms.join(frequencies, "term").groupBy("query").agg(F.sort_array(F.collect_set(F.struct("term", "df"))).alias("t"))
+             .select("query", F.col("t.term").alias("terms"), F.col("t.df").alias("df")))
+    parts = stored(whole.repartition(1 + asked.count() // QUERIES, "query"), "queries").inputFiles()
+
+    # Names of files only: one for each shard, and one for each file of queries.
+    files = sorted(shards.inputFiles())
+    groups = spark.createDataFrame([(files[i:i + SHARDS],) for i in range(0, len(files), SHARDS)], "shards array<string>")
+    pairs = groups.crossJoin(F.broadcast(spark.createDataFrame([(x,) for x in parts], "queries string")))
+    pairs = pairs.coalesce(1).repartition(min(TASKS, max(1, len(parts) * -(-len(files) // SHARDS))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield from _search_files(row["queries"], row["shards"], k, n, mean_length)
+
+    found = pairs.mapInArrow(run, "query_id long, doc_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    result = stored(best, "best")
+    for name in ("shards", "query-terms", "queries"):
+        delete_scratch(spark, f"{folder}/{name}")
+    return result

@@ -255,3 +255,26 @@ def test_mix_keeps_sources_whose_names_hold_control_characters(spark):
         taken[r.sources] += r.taken
         assert r.target > 0
     assert all(abs(taken[r.sources] - r.target) <= 5 for r in rows)
+
+
+def test_search_is_the_same_over_many_shards_and_files_of_queries(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    texts = [" ".join(f"t{int(x)}" for x in rng.zipf(1.4, rng.integers(1, 200)) % 900) for _ in range(700)]
+    texts += [texts[3]] * 15 + [texts[3] + " t1 more"] * 3 + ["", None, "alone"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    row = next(bm25_search._index(table.where("text is not null").coalesce(1)).toArrow().to_batches(max_chunksize=1).__iter__())
+    index = bm25_search.ShardIndex(row, 80.0)
+    for query in range(0, 700, 7):
+        own = np.unique(index.doc_terms[index.doc_start[query]:][:index.doc_count[query]])
+        weights = rng.random(len(own)) + 0.1
+        index.weight[own] = weights
+        scores = index._score(np.arange(len(index.ids)))
+        index.weight[own] = 0
+        want = [d for d in np.lexsort((index.ids, -scores))[:10] if scores[d] > 0]
+        ids, found = index.search(index.terms[own], weights, 10)
+        assert ids.tolist() == index.ids[want].tolist() and found.tolist() == scores[want].tolist()
+    whole = bm25_search.search(table, table).collect()
+    monkeypatch.setattr(bm25_search, "SHARDS", 1)
+    monkeypatch.setattr(bm25_search, "QUERIES", 100)
+    assert sorted(bm25_search.search(table.repartition(7), table).collect()) == sorted(whole)
+    assert [r.doc_id for r in sorted(whole) if r.query_id == 3] == [3, *range(700, 709)]
