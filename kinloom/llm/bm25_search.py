@@ -35,6 +35,8 @@ BLOCK = 128
 QUERIES, SHARDS, TASKS = 2048, 8, 20_000
 # Postings of the rarest terms that give a first guess of the best documents.
 FIRST_LOOK = 2048
+# Postings from which a term is added by itself instead of together with others.
+LONG_LIST = 512
 # Above the rounding error of scores, which are rounded to nine digits.
 MARGIN = 1e-8
 # Letter case (A-Z) and ASCII punctuation do not matter.
@@ -131,9 +133,13 @@ class ShardIndex:
         return np.round(np.bincount(np.repeat(np.arange(len(docs)), count), self.weight[self.doc_terms[cells]] * self.doc_parts[cells], len(docs)), 9)
 
     def _sum(self, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What the given terms add to each document."""
-        cells = _spans(self.start[at], self.count[at])
-        return np.bincount(self.docs[cells], np.repeat(weights, self.count[at]) * self.parts[cells], len(self.ids))
+        """What the given terms, from rare to common, add to each document."""
+        short = int(np.searchsorted(self.count[at], LONG_LIST))
+        cells = _spans(self.start[at[:short]], self.count[at[:short]])
+        total = np.bincount(self.docs[cells], np.repeat(weights[:short], self.count[at[:short]]) * self.parts[cells], len(self.ids)).astype(float)
+        for start, count, weight in zip(self.start[at[short:]], self.count[at[short:]], weights[short:], strict=True):
+            total[self.docs[start:start + count]] += weight * self.parts[start:start + count]
+        return total
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """(ids, scores) of the k best documents for weighted terms, equal scores by id; those below ``least`` may be missing."""
@@ -168,6 +174,10 @@ class ShardIndex:
         docs, possible = docs[possible >= least - MARGIN], possible[possible >= least - MARGIN]
         if len(docs) > 2 * k:
             docs = docs[possible >= raised(docs, known[docs]) - MARGIN]
+        if 2 * self.doc_count[docs].sum() > self.count[others].sum() and len(docs) > k:
+            # The lists left are shorter than these documents: add them up, and score only the best exactly.
+            whole = known[docs] + self._sum(others, weights[needed:])[docs]
+            docs = docs[whole >= np.partition(whole, -k)[-k] - MARGIN]
         scores = self._score(docs)
         best = np.lexsort((docs, -scores))[:k]
         return self.ids[docs[best]], scores[best]
