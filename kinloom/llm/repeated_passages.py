@@ -7,7 +7,8 @@ words, so letter case (A-Z) and white space do not matter, and the occurrence in
 there the first, is kept. Later ones are removed where neighbouring repeated words add up to a passage of
 ``min_words`` words; short phrases that many documents share stay.
 
-Windows are not all compared. The least hash among a window's short word sequences is the same wherever the
+A text that an earlier document has in full is found by its digest and not looked into: whatever it holds stands earlier.
+In other texts, windows are not all compared. The least hash among a window's short word sequences is the same wherever the
 window stands, so only windows whose least sequence occurs more than once can be repeated.
 """
 
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kinloom.llm.words import _BASE, LOWER, hash_words, mix
-from kinloom.session import written
+from kinloom.session import delete_scratch, scratch_path
 
 _FLAGS = "_repeated_places"
+# Place that stands for a whole text, and the number of ids that may be sent to every task.
+_WHOLE, _FEW = -(1 << 31), 2_000_000
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
@@ -110,10 +113,18 @@ def _window_rows(marked: DataFrame, min_words: int) -> DataFrame:
     return marked.mapInArrow(run, "id long, place int, hash long")
 
 
-def _repeated(rows: DataFrame, label: str) -> DataFrame:
+def _whole_copies(source: DataFrame) -> DataFrame:
+    """Ids of documents whose text an earlier one has in full (all their texts, if an id is repeated)."""
+    texts = source.select("id", F.unhex(F.md5("text")).alias("digest"))
+    shared = texts.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return (texts.join(shared, "digest", "left").groupBy("id").agg(F.bool_and(F.coalesce(F.col("id") > F.col("first"), F.lit(False))).alias("copy"))
+            .where("copy").select("id"))
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
     """(hash, first) of the hashes that occur more than once; places count by their distance from the text's start."""
     place = F.struct("id", F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place")).alias("at"))
-    return written(rows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first"), label)
+    return rows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
 
 
 def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -127,13 +138,25 @@ def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text
     documents = documents.drop("removed", "removed_words")
     source = documents.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    rows = written(_unit_rows(source, min_words), "units")
-    both = rows.join(_repeated(rows, "first-units"), "hash")
+    spark = documents.sparkSession
+    folder = scratch_path(spark, "passages")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    copies = stored(_whole_copies(source), "copies")
+    source = source.join(F.broadcast(copies) if copies.count() <= _FEW else copies, "id", "left_anti")
+    rows = stored(_unit_rows(source, min_words), "units")
+    both = rows.join(stored(_repeated(rows), "first-units"), "hash")
     marks = both.where("place < 0").groupBy("id").agg(F.collect_set("hash").alias("marks"))
-    windows = written(_window_rows(source.join(marks, "id"), min_words), "windows")
-    again = windows.join(_repeated(windows, "first-windows"), "hash").where("struct(id, -1 - place) > first")
-    later = (both.where("place >= 0 and struct(id, place) > first").select("id", "place").unionByName(again.select("id", "place"))
-             .groupBy("id").agg(F.collect_set("place").alias(_FLAGS)))
+    windows = stored(_window_rows(source.join(marks, "id"), min_words), "windows")
+    again = windows.join(stored(_repeated(windows), "first-windows"), "hash").where("struct(id, -1 - place) > first")
+    places = (both.where("place >= 0 and struct(id, place) > first").select("id", "place").unionByName(again.select("id", "place"))
+              .unionByName(copies.select("id", F.lit(_WHOLE).alias("place"))))
+    later = stored(places.groupBy("id").agg(F.collect_set("place").alias(_FLAGS)), "places")
+    for name in ("copies", "units", "first-units", "windows", "first-windows"):
+        delete_scratch(spark, f"{folder}/{name}")
     joined = documents.join(later.withColumnRenamed("id", "_repeated_id"),
                             F.col(id_column).cast("long") == F.col("_repeated_id"), "left").drop("_repeated_id")
     names = documents.columns
@@ -149,6 +172,9 @@ def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text
                     starts, hashes = hash_words(text.translate(LOWER))
                     first, length, _ = units(text, starts, hashes)
                     flags, change = np.array(flags), np.zeros(len(starts) + 1, np.int64)
+                    if flags[0] == _WHOLE:
+                        change[0], flags = 1, flags[:0]
+                        change[-1] -= 1
                     whole, window = flags[flags >= 0], -1 - flags[flags < 0]
                     np.add.at(change, np.concatenate([first[whole], window]), 1)
                     np.add.at(change, np.concatenate([first[whole] + length[whole], window + min_words]), -1)
