@@ -111,6 +111,35 @@ def test_repeated_passages_may_start_and_end_inside_sentences(spark):
     assert [rows[i].removed_words for i in range(3)] == [0, 45, 0]
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    """Words of later texts go if they lie in a run of 30 words that stands earlier, wherever it was copied from."""
+    rng = np.random.default_rng(21)
+    texts, number = [], iter(range(10**6))
+    for _ in range(150):
+        words = []
+        while len(words) < 150:
+            words += [f"u{next(number)}" for _ in range(rng.integers(1, 40))]
+            if texts and rng.random() < 0.6:
+                source = texts[rng.integers(len(texts))]
+                start = rng.integers(len(source))
+                words += source[start:start + rng.integers(5, 80)] + [f"u{next(number)}"]
+        texts.append(words)
+    breaks = [[" ", "\n", "  "][int(x)] for x in rng.choice(3, 400, p=[0.9, 0.05, 0.05])]
+    table = spark.createDataFrame([(i, "".join(w.upper() * (i % 2) + w * (1 - i % 2) + breaks[(i + k) % 400] for k, w in enumerate(words)))
+                                   for i, words in enumerate(texts)], "doc_id long, text string").repartition(5)
+    seen, want = set(), {}
+    for i, words in enumerate(texts):
+        again = set()
+        for k in range(len(words) - 29):
+            window = tuple(words[k:k + 30])
+            if window in seen:
+                again |= set(range(k, k + 30))
+            seen.add(window)
+        want[i] = [w for k, w in enumerate(words) if k not in again]
+    found = {r.doc_id: r.text.lower().split() for r in repeated_passages.drop_repeated_passages(table).collect()}
+    assert sum(map(len, want.values())) < sum(map(len, texts)) and found == want
+
+
 def test_mix_meets_targets_and_flow_shares_overlapping_sources(documents, nothing):
     rows = source_mix.mix_sources(documents).collect()
     assert len(rows) == len(_rows()) and all(r["size"] == len(WORD.findall(t[1] or "")) for r, t in zip(sorted(rows), _rows(), strict=True))
