@@ -121,14 +121,14 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, id_column: str
     """Fit the network on at most ``sample`` labelled documents, chosen by a hash of their ids.
 
     Texts of over ``longest`` characters are not used for training. Rows without id, text or label are
-    skipped. ``labels`` holds one row per id.
+    skipped. ``labels`` holds one row per id. Without any labelled document, the network gives every text 0.5.
     """
     known = labels.where(F.col(label_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
     chosen = known.where("id is not null").orderBy(F.xxhash64("id"), "id").limit(2 * sample)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where(F.length("text").between(1, longest))
     rows = texts.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "id").limit(sample).select("text", "label").collect()
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        return ByteNetwork(out=np.zeros(HIDDEN + 1, np.float32))
     return fit([r.text.encode() for r in rows], np.array([int(r.label) for r in rows]))
 
 

@@ -307,3 +307,22 @@ def test_search_is_the_same_over_many_shards_and_files_of_queries(spark, monkeyp
     monkeypatch.setattr(bm25_search, "QUERIES", 100)
     assert sorted(bm25_search.search(table.repartition(7), table).collect()) == sorted(whole)
     assert [r.doc_id for r in sorted(whole) if r.query_id == 3] == [3, *range(700, 709)]
+
+
+def test_quality_without_labels_and_of_odd_rows(documents, nothing):
+    labels = documents.selectExpr("doc_id", "cast(doc_id % 2 as int) quality")
+    untrained = quality_model.train_quality_model(documents, labels.limit(0))
+    assert {r.score for r in quality_model.score_quality(documents, untrained).collect()} == {0.5}
+    assert quality_model.score_quality(nothing, quality_model.train_quality_model(nothing, labels)).count() == 0
+    scored = quality_model.score_quality(documents, quality_model.train_quality_model(documents, labels))
+    rows = {r.doc_id: r for r in scored.collect()}
+    assert scored.columns.count("score") == 1 and len(rows) == len(_rows()) and all(0 <= r.score <= 1 for r in rows.values())
+    missing, empty = (next(r[0] for r in _rows() if r[1] == text) for text in (None, ""))
+    assert rows[missing].score == rows[empty].score
+
+
+def test_pipeline_of_empty_tables(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_tokens", "ids"] and found.count() == 0
