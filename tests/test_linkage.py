@@ -89,3 +89,18 @@ def test_linking_with_heavy_keys_equals_plain_linking(spark):
     plain, split = (link(left, right, [SuffixRule("m", left="c", right="l")], by=["b"], left_id="cid", right_id="lid", tile=tile)
                     for tile in (2048, 5))
     assert plain.count() == 40 * 20 + 20 and split.exceptAll(plain).count() == plain.exceptAll(split).count() == 0
+
+
+def test_only_keys_that_both_sides_have_are_joined(spark):
+    left, right = _pairs(spark, [f"02{i:04d}5550" for i in range(50)] + ["0412345678"], [f"03{i:04d}6660" for i in range(40)] + ["61412345678"])
+    found = link(left, right, [SuffixRule("m", "c", "l")], by=["b"], left_id="cid", right_id="lid")
+    assert [(r.cid, r.lid) for r in found.collect()] == [("c50", "l40")]
+    stored = [f for f in found.inputFiles() if "shared-keys" in f]
+    assert stored and spark.read.parquet(*stored).select("_record").distinct().count() == 2
+
+
+def test_repeated_ids_and_missing_tenants_link_by_every_row(spark):
+    left = spark.createDataFrame([("b", "c1", "12345678"), ("b", "c1", "87654321"), ("b", None, "87654321"), (None, "c2", "12345678")], "b string, cid string, c string")
+    right = spark.createDataFrame([("b", "l1", "12345678"), ("b", "l2", "87654321"), (None, "l3", "12345678")], "b string, lid string, l string")
+    found = link(left, right, [SuffixRule("m", "c", "l")], by=["b"], left_id="cid", right_id="lid").collect()
+    assert {(r.cid, r.lid) for r in found} == {("c1", "l1"), ("c1", "l2"), (None, "l2")} and len(found) == 3
