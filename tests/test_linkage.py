@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kinloom.operators.linkage import ExactRule, SuffixRule, evaluate_rules, join_split, link, suffix_match
+from kinloom.plans import contact_leads as cl
+from tests import world
 
 SUFFIX_CASES = [
     ("0298765432", "98765432", True),
@@ -104,3 +106,9 @@ def test_repeated_ids_and_missing_tenants_link_by_every_row(spark):
     right = spark.createDataFrame([("b", "l1", "12345678"), ("b", "l2", "87654321"), (None, "l3", "12345678")], "b string, lid string, l string")
     found = link(left, right, [SuffixRule("m", "c", "l")], by=["b"], left_id="cid", right_id="lid").collect()
     assert {(r.cid, r.lid) for r in found} == {("c1", "l1"), ("c1", "l2"), (None, "l2")} and len(found) == 3
+
+
+def test_first_matches_and_snapshots_do_not_link_again(spark):
+    contacts, leads = world.sources(spark).cleaned(world.RUN1)
+    for table in (cl.linked_with_first(contacts, leads), cl.contact_lead_snapshot(contacts, leads, cl.empty_history(spark))):
+        assert "Generate" not in table._jdf.queryExecution().optimizedPlan().toString()
