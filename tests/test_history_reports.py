@@ -64,3 +64,12 @@ def test_history_reports_equal_reference_sql(spark, sf001):
     assert_same(reports.links_by_day(spark, sf001), reference_sql.LINKS_BY_DAY, sf001)
     assert_same(reports.invoice_attribution(spark, sf001), reference_sql.INVOICE_CREDITS, sf001)
     assert_same(history.history_erasure(spark, sf001), reference_sql.ERASED_HISTORY, sf001)
+
+
+def test_tenant_views_are_counted_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    rows = [(f"t{i % 5}", *_version(f"c{i}", "l1", "2024-01-01")[1:]) for i in range(12)]
+    spark.createDataFrame(rows, schemas.HISTORY).write.parquet(str(tmp_path / "contact_lead_history.parquet"))
+    monkeypatch.setattr(history, "VIEWS_AT_ONCE", 2)
+    counted = history.tenant_views(spark, str(tmp_path), "few_at_a_time")
+    assert "Union" not in counted._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, counted.collect())) == [("t0", 3), ("t1", 3), ("t2", 2), ("t3", 2), ("t4", 2)]
