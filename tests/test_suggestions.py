@@ -64,3 +64,15 @@ def test_suggestions_clean_values_first(spark, tmp_path):
         getattr(sources, name).write.parquet(f"{tmp_path}/{name}.parquet")
     found = {tuple(r) for r in linking.link_suggestions(spark, str(tmp_path)).collect()}
     assert {r for r in found if r[2] == "l8"} == {("x", "c1", "l8", True, True, True), ("x", "c4", "l8", True, False, False)}
+
+
+def test_keys_are_never_broadcast_by_the_size_of_their_table(spark):
+    contacts = spark.createDataFrame([("c1", "x", "ann@x.com", None, None, None, None, None)], "contact_id string, business_id string, email string, "
+                                     "contact_name string, contact_first_name string, contact_last_name string, phone string, mobile string")
+    leads = spark.createDataFrame([("l1", "x", "an@x.com", None, None)], "lead_id string, business_id string, email string, lead_name string, phone string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        assert "BroadcastHashJoin" not in near_matches(contacts, leads)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
