@@ -112,3 +112,24 @@ def test_first_matches_and_snapshots_do_not_link_again(spark):
     contacts, leads = world.sources(spark).cleaned(world.RUN1)
     for table in (cl.linked_with_first(contacts, leads), cl.contact_lead_snapshot(contacts, leads, cl.empty_history(spark))):
         assert "Generate" not in table._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_pairs_are_not_shuffled_after_they_are_formed(spark):
+    left, right = _pairs(spark, ["0412345678"] * 30, ["61412345678"] * 20)
+    found = link(left, right, [SuffixRule("m", "c", "l")], by=["b"], left_id="cid", right_id="lid")
+    after_join = found._jdf.queryExecution().executedPlan().toString().split("Join")[0]
+    assert "Exchange" not in after_join and "Aggregate" not in after_join
+    assert found.count() == found.distinct().count() == 600
+
+
+def test_pairs_with_several_shared_keys_come_once_with_all_flags_and_the_first_match(spark):
+    left = spark.createDataFrame([("b", "c1", "a@x", "ann", "12345678"), ("b", "c2", "a@x", "bob", "12345678")],
+                                 "b string, cid string, e string, n string, p string")
+    right = spark.createDataFrame([("b", "l1", "a@x", "ann", "012345678", None), ("b", "l2", "a@x", None, None, 7), ("b", "l3", None, "bob", "345678", 7)],
+                                  "b string, lid string, le string, ln string, lp string, made int")
+    rules = [ExactRule("email", ["e"], "le"), ExactRule("name", ["n"], "ln"), SuffixRule("phone", "p", "lp")]
+    for tile in (2048, 1):
+        found = link(left, right, rules, by=["b"], left_id="cid", right_id="lid", right_payload=["made"], tile=tile, first=("first", "made"))
+        assert sorted((r.cid, r.lid, r.email, r.name, r.phone, r.first) for r in found.collect()) == [
+            ("c1", "l1", True, True, True, False), ("c1", "l2", True, False, False, True), ("c1", "l3", False, False, True, False),
+            ("c2", "l1", True, False, True, False), ("c2", "l2", True, False, False, True), ("c2", "l3", False, True, True, False)]
