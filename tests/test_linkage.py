@@ -133,3 +133,17 @@ def test_pairs_with_several_shared_keys_come_once_with_all_flags_and_the_first_m
         assert sorted((r.cid, r.lid, r.email, r.name, r.phone, r.first) for r in found.collect()) == [
             ("c1", "l1", True, True, True, False), ("c1", "l2", True, False, False, True), ("c1", "l3", False, False, True, False),
             ("c2", "l1", True, False, True, False), ("c2", "l2", True, False, False, True), ("c2", "l3", False, True, True, False)]
+
+
+def test_pairs_that_no_longer_match_are_told_from_their_own_values(spark):
+    contacts, leads = world.sources(spark).cleaned(world.RUN1)
+    before = cl.contact_lead_snapshot(contacts, leads, cl.empty_history(spark))
+    history = before.selectExpr("*", f"TIMESTAMP_NTZ '{world.RUN1}' AS valid_from", "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to")
+    edited = contacts.withColumn("email", F.when(F.col("contact_id") != "c4", F.col("email")))
+    linked = cl.linked_with_first(edited, leads)
+    now = cl.contact_lead_snapshot(edited, leads, history, linked=linked.alias("pairs_now"))
+    flags = ["contact_lead_first_match", *cl.RULE_FLAGS]
+    assert [tuple(r) for r in now.where("contact_id = 'c4'").select("lead_id", "contact_email", *flags).collect()] == [("l1", None, *[False] * 5)]
+    assert now.where("lead_id IS NOT NULL").count() == before.where("lead_id IS NOT NULL").count() == linked.count() + 1
+    # once for the pairs, once for the contacts without any
+    assert now._jdf.queryExecution().analyzed().toString().count("SubqueryAlias pairs_now") == 2
