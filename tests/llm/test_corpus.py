@@ -5,10 +5,12 @@ import collections
 import hashlib
 import os
 import re
+import weakref
 
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -326,3 +328,23 @@ def test_pipeline_of_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     found = corpus_pipeline.run(spark, str(tmp_path))
     assert found.columns == ["doc_id", "n_tokens", "ids"] and found.count() == 0
+
+
+def test_search_holds_the_index_of_one_shard_at_a_time(spark, tmp_path, monkeypatch):
+    documents = spark.createDataFrame([(i, f"common word{i % 3} text{i}") for i in range(30)], "doc_id long, text string")
+    bm25_search._index(documents.repartition(3)).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/shards")
+    terms = bm25_search._query_terms(documents.limit(2)).groupBy("query").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    terms.withColumn("df", F.transform("terms", lambda _: F.lit(3).cast("long"))).coalesce(1).write.parquet(f"{tmp_path}/queries")
+    shards, queries = (sorted(map(str, (tmp_path / name).glob("*.parquet"))) for name in ("shards", "queries"))
+    alive, others = weakref.WeakSet(), []
+
+    class Watched(bm25_search.ShardIndex):
+        def __init__(self, *args):
+            others.append(len(alive))
+            alive.add(self)
+            super().__init__(*args)
+
+    monkeypatch.setattr(bm25_search, "ShardIndex", Watched)
+    found = list(bm25_search._search_files(queries[0], shards, 10, 30, 3.0))
+    assert sum(batch.num_rows for batch in found) == 20
+    assert others == [0, 0, 0]
